@@ -46,13 +46,15 @@ def best_stump(encoded: DataFrame, names: list[str], features: str = "features",
         "slot", "v",
         F.sum("n").over(w).alias("n_l"), F.sum("s").over(w).alias("s_l"),
         F.lead("v").over(nxt).alias("v_next"),
-    ).where(F.col("v_next").isNotNull())
+    ).where(F.col("v_next").isNotNull() & (F.col("n_l") < F.lit(n_all)))
     n_l, s_l = F.col("n_l"), F.col("s_l")
     n_r, s_r = F.lit(n_all) - n_l, F.lit(s_all) - s_l
-    sse = F.lit(q_all) - s_l * s_l / n_l - s_r * s_r / n_r
+    # Both sides hold rows on every candidate; try_divide keeps the division
+    # safe wherever the optimizer evaluates it relative to the filter.
+    sse = F.lit(q_all) - F.try_divide(s_l * s_l, n_l) - F.try_divide(s_r * s_r, n_r)
     cands = cum.select("slot", ((F.col("v") + F.col("v_next")) / 2).alias("threshold"),
-                       n_l.alias("n_left"), (s_l / n_l).alias("left_mean"),
-                       n_r.alias("n_right"), (s_r / n_r).alias("right_mean"), sse.alias("sse"))
+                       n_l.alias("n_left"), F.try_divide(s_l, n_l).alias("left_mean"),
+                       n_r.alias("n_right"), F.try_divide(s_r, n_r).alias("right_mean"), sse.alias("sse"))
     best = cands.agg(F.min("sse").alias("m")).collect()[0]["m"]
     if best is None:
         return spark.createDataFrame([], _SCHEMA)

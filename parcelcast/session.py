@@ -9,6 +9,7 @@ survive the loss of any executor.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,10 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
-    """Use the session's checkpoint folder; set ``default`` only when none is set."""
+    """Use the session's checkpoint folder; set one only when none is set.
+
+    With no configured folder, ``default`` is used; failing that a local-mode
+    session (a single machine, as in tests) gets a fresh folder of its own.
+    A cluster session without ``spark.checkpoint.dir`` is an error, because a
+    machine-local folder would not survive the loss of an executor.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if spark.sparkContext.getCheckpointDir() is None:
         target = configured or default
+        if target is None and spark.sparkContext.master.startswith("local"):
+            target = tempfile.mkdtemp(prefix="parcelcast-")
         if target is None:
             raise ValueError("spark.checkpoint.dir is not set and no default folder was given")
         spark.sparkContext.setCheckpointDir(target)
@@ -61,9 +70,7 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
 
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A path under the shared checkpoint folder, optionally unique to this call."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise ValueError("spark.checkpoint.dir is not set; call ensure_checkpoint_dir first")
+    root = ensure_checkpoint_dir(spark)
     leaf = list(parts)
     if unique:
         leaf.append(uuid.uuid4().hex)
