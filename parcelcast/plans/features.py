@@ -18,11 +18,47 @@ from pyspark.sql import functions as F
 from parcelcast.functions.missing import fill_category
 from parcelcast.operators import encoding, stats
 from parcelcast.plans import inputs
+from parcelcast.plans.selection import DEFAULT_SPLIT_SQL
 from parcelcast.plans.regression import prepare_cached, preprocessing_cached
 
 # Vocabulary tables up to this many entries are broadcast to the row scans.
 MAX_BROADCAST_VOCABULARY = 200_000
 
+# Training rows of the default spec, each numeric feature as a double, one
+# row per (row, feature) with a usable value, and the feature's list position.
+_TRAINING_NUMBERS_SQL = f"""
+WITH split AS ({DEFAULT_SPLIT_SQL}),
+train AS (SELECT * FROM split WHERE NOT is_test),
+spec AS (SELECT num_features FROM model_specs WHERE spec_id = 'config_default'),
+pairs AS (
+    UNPIVOT (SELECT CAST(COLUMNS(c -> c IN (SELECT unnest(num_features) FROM spec)) AS DOUBLE) FROM train)
+    ON COLUMNS(*) INTO NAME feature VALUE v
+)
+SELECT feature, list_position((SELECT num_features FROM spec), feature) AS position, v
+FROM pairs WHERE NOT isnan(v)
+"""
+
+# Exact training median of each numeric feature of the default spec.
+FIT_MEDIANS_SQL = f"""
+SELECT feature, CAST(position AS INTEGER) AS position, median(v) AS median
+FROM ({_TRAINING_NUMBERS_SQL}) AS t GROUP BY feature, position
+"""
+
+# Sorted distinct training values of each categorical feature, gaps filled.
+FIT_VOCABULARY_SQL = f"""
+WITH split AS ({DEFAULT_SPLIT_SQL}),
+train AS (SELECT * FROM split WHERE NOT is_test),
+spec AS (SELECT cat_features FROM model_specs WHERE spec_id = 'config_default'),
+pairs AS (
+    UNPIVOT (SELECT COLUMNS(c -> c IN (SELECT unnest(cat_features) FROM spec)) FROM train)
+    ON COLUMNS(*) INTO NAME feature VALUE v INCLUDE NULLS
+),
+filled AS (SELECT DISTINCT feature, CASE WHEN v IS NULL OR v = '' THEN 'missing' ELSE v END AS value FROM pairs)
+SELECT feature, value,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY value COLLATE "binary") AS INTEGER) AS position
+FROM filled
+"""
+
 
 def _stages(model: PipelineModel) -> list:
     flat = []

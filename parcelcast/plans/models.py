@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.operators import columns, encoding, forest, metrics, stump
 from parcelcast.plans import inputs
+from parcelcast.plans.selection import DEFAULT_SPLIT_SQL
 from parcelcast.plans.regression import (LABEL, encode, evaluation, fit_cached, importance_table,
                                          prepare_cached, run_job, score, test_pairs)
 from parcelcast.session import work_path
@@ -22,6 +23,36 @@ from parcelcast.session import work_path
 SUMMARY_SCHEMA = ("spec_id string, status string, n_train bigint, n_test bigint, n_features bigint, "
                   "mse double, r2 double")
 
+# Smallest and largest price among the default spec's test rows.
+TARGET_RANGE_SQL = f"""
+SELECT CAST(min(SalePrice) AS DOUBLE) AS min_actual, CAST(max(SalePrice) AS DOUBLE) AS max_actual
+FROM ({DEFAULT_SPLIT_SQL}) AS split WHERE is_test
+"""
+
+# Error of predicting every test price with the mean training price.
+MEAN_PRICE_ERROR_SQL = f"""
+WITH split AS ({DEFAULT_SPLIT_SQL}),
+guess AS (SELECT avg(SalePrice) AS predicted FROM split WHERE NOT is_test),
+test AS (SELECT SalePrice AS actual FROM split WHERE is_test)
+SELECT count(*) AS n,
+       avg((actual - predicted) * (actual - predicted)) AS mse,
+       sum((actual - predicted) * (actual - predicted)) AS sse,
+       sum((actual - (SELECT avg(actual) FROM test)) * (actual - (SELECT avg(actual) FROM test))) AS sst
+FROM test CROSS JOIN guess
+"""
+
+MEAN_SQUARED_ERROR_SQL = f"""
+SELECT n, mse FROM ({MEAN_PRICE_ERROR_SQL}) AS e
+"""
+
+R2_SCORE_SQL = f"""
+SELECT n,
+       CASE WHEN n = 1 THEN CAST('NaN' AS DOUBLE)
+            WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sse / sst END AS r2
+FROM ({MEAN_PRICE_ERROR_SQL}) AS e
+"""
+
 
 def _default_fit(spark: SparkSession, root: str, spec_id: str = inputs.DEFAULT_SPEC):
     spec = inputs.spec(spark, root, spec_id)

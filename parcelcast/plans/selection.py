@@ -22,6 +22,30 @@ SELECT * FROM home_sales
 WHERE SalePrice IS NOT NULL AND NOT isnan(SalePrice)
 """
 
+# The default spec's split of the labelled sale rows: the ceil(test_size * n)
+# rows with the smallest (md5('<seed>:<Id>'), Id) are the test side.
+DEFAULT_SPLIT_SQL = """
+WITH spec AS (
+    SELECT seed, test_size FROM model_specs WHERE spec_id = 'config_default'
+), labelled AS (
+    SELECT * FROM home_sales WHERE SalePrice IS NOT NULL AND NOT isnan(SalePrice)
+), ranked AS (
+    SELECT l.*,
+           row_number() OVER (ORDER BY md5(CAST(s.seed AS VARCHAR) || ':' || CAST(l.Id AS VARCHAR)), l.Id) AS split_rank,
+           count(*) OVER () AS n_labelled,
+           s.test_size
+    FROM labelled l CROSS JOIN spec s
+)
+SELECT * EXCLUDE (split_rank, n_labelled, test_size),
+       split_rank <= ceil(test_size * n_labelled) AS is_test
+FROM ranked
+"""
+
+# Id and side of every labelled sale row under the default spec.
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT Id, is_test FROM ({DEFAULT_SPLIT_SQL}) AS split
+"""
+
 
 def drop_missing_target(spark: SparkSession, root: str) -> DataFrame:
     """Sale rows whose price is neither null nor NaN; feature gaps are kept."""
