@@ -29,13 +29,15 @@ MAX_BROADCAST_VOCABULARY = 200_000
 _TRAINING_NUMBERS_SQL = f"""
 WITH split AS ({DEFAULT_SPLIT_SQL}),
 train AS (SELECT * FROM split WHERE NOT is_test),
-spec AS (SELECT num_features FROM model_specs WHERE spec_id = 'config_default'),
+listed AS (
+    SELECT unnest(num_features) AS feature, generate_subscripts(num_features, 1) AS position
+    FROM model_specs WHERE spec_id = 'config_default'
+),
 pairs AS (
-    UNPIVOT (SELECT CAST(COLUMNS(c -> c IN (SELECT unnest(num_features) FROM spec)) AS DOUBLE) FROM train)
+    UNPIVOT (SELECT TRY_CAST(COLUMNS(*) AS DOUBLE) FROM train)
     ON COLUMNS(*) INTO NAME feature VALUE v
 )
-SELECT feature, list_position((SELECT num_features FROM spec), feature) AS position, v
-FROM pairs WHERE NOT isnan(v)
+SELECT feature, position, v FROM pairs JOIN listed USING (feature) WHERE NOT isnan(v)
 """
 
 # Exact training median of each numeric feature of the default spec.
@@ -44,22 +46,27 @@ SELECT feature, CAST(position AS INTEGER) AS position, median(v) AS median
 FROM ({_TRAINING_NUMBERS_SQL}) AS t GROUP BY feature, position
 """
 
-# Sorted distinct training values of each categorical feature, gaps filled.
+# Sorted distinct training values of each categorical feature, gaps filled;
+# text compares byte-wise, which is code point order for UTF-8.
 FIT_VOCABULARY_SQL = f"""
 WITH split AS ({DEFAULT_SPLIT_SQL}),
 train AS (SELECT * FROM split WHERE NOT is_test),
-spec AS (SELECT cat_features FROM model_specs WHERE spec_id = 'config_default'),
+listed AS (
+    SELECT unnest(cat_features) AS feature FROM model_specs WHERE spec_id = 'config_default'
+),
 pairs AS (
-    UNPIVOT (SELECT COLUMNS(c -> c IN (SELECT unnest(cat_features) FROM spec)) FROM train)
-    ON COLUMNS(*) INTO NAME feature VALUE v INCLUDE NULLS
+    UNPIVOT (SELECT coalesce(CAST(COLUMNS(*) AS VARCHAR), '') FROM train)
+    ON COLUMNS(*) INTO NAME feature VALUE v
 ),
-filled AS (SELECT DISTINCT feature, CASE WHEN v IS NULL OR v = '' THEN 'missing' ELSE v END AS value FROM pairs)
+filled AS (
+    SELECT DISTINCT feature, CASE WHEN v = '' THEN 'missing' ELSE v END AS value
+    FROM pairs JOIN listed USING (feature)
+)
 SELECT feature, value,
-       CAST(row_number() OVER (PARTITION BY feature ORDER BY value COLLATE "binary") AS INTEGER) AS position
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY value) AS INTEGER) AS position
 FROM filled
 """
 
-
 def _stages(model: PipelineModel) -> list:
     flat = []
     for s in model.stages:
