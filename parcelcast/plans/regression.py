@@ -123,14 +123,29 @@ def _cached(key, build):
         return hit
     value = build()
     if len(_MODEL_CACHE) >= _CACHE_SIZE:
-        _MODEL_CACHE.pop(next(iter(_MODEL_CACHE)))
+        evicted = _MODEL_CACHE.pop(next(iter(_MODEL_CACHE)))
+        if isinstance(evicted, Prepared):
+            evicted.rows.unpersist()
     _MODEL_CACHE[key] = value
     return value
 
 
+def _persisted(prepared: Prepared) -> Prepared:
+    """The labelled, flagged rows kept on the executors for the job's passes.
+
+    Medians, moments, vocabularies, the forest and every evaluation read
+    these rows; without persistence each would re-scan the table and re-hash
+    the keys.  The split's cut-off is a literal in the plan, so a lost
+    executor's blocks are recomputed from a plain scan and filter.
+    """
+    rows = prepared.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return Prepared(prepared.spec, prepared.num, prepared.cat, rows)
+
+
 def prepare_cached(table: DataFrame, spec: JobSpec) -> Prepared:
     """``prepare``, reusing the split found earlier for the same plan and spec."""
-    return _cached(("split", table.semanticHash(), spec, id(table.sparkSession)), lambda: prepare(table, spec))
+    return _cached(("split", table.semanticHash(), spec, id(table.sparkSession)),
+                   lambda: _persisted(prepare(table, spec)))
 
 
 def preprocessing_cached(table: DataFrame, spec: JobSpec) -> tuple[Prepared, PipelineModel]:

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,19 +109,36 @@ def classify_lines(lines: DataFrame, layout: LineLayout | None = None) -> tuple[
     return out, layout
 
 
-def _named_fields(classified: DataFrame, columns: tuple[str, ...]) -> list[F.Column]:
+def _named_fields(classified: DataFrame, layout: LineLayout) -> list[F.Column]:
     out = []
-    for name in columns:
-        pos = F.array_position(F.col("header_names"), F.lit(name))
-        out.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int"))).alias(name))
+    for name in layout.columns:
+        if layout.single_names is not None:
+            # One header for all files: every name has a fixed position.
+            pos = F.lit(layout.single_names.index(name) + 1)
+        else:
+            pos = F.array_position(F.col("header_names"), F.lit(name)).cast("int")
+        out.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos)).alias(name))
     return out
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over the session's cores when they arrive in fewer partitions.
+
+    A feed stored as one small file is read by one task; per-line parsing is
+    the costly part, so it pays to spread such input before parsing.  Input
+    that already has enough partitions is left as it is (no shuffle).
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target)
+
+
 def scan_records(lines: DataFrame) -> DataFrame:
     """Record lines split into header-named string fields, raw text kept."""
     classified, layout = classify_lines(lines)
     records = classified.where(F.col("kind") == "record")
-    return records.select("file_name", "line_no", *_named_fields(records, layout.columns))
+    return records.select("file_name", "line_no", *_named_fields(records, layout))
 
 
 def apply_null_tokens(scanned: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -207,10 +225,18 @@ def ingest_lines(lines: DataFrame, output_path: str | None = None, quarantine_pa
     there and the typed table is returned as read back, so later steps start
     from stored data instead of re-parsing the lines.
     """
-    typed, _ = typed_records(lines, types)
+    lines = spread(lines)
     if quarantine_path is not None:
         malformed_lines(lines).write.mode("overwrite").parquet(quarantine_path)
     if output_path is None:
+        typed, _ = typed_records(lines, types)
         return typed
-    typed.write.mode("overwrite").parquet(output_path)
-    return typed.sparkSession.read.parquet(output_path)
+    # Parse once for both the type inference pass and the write.
+    tokens = apply_null_tokens(scan_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if types is None:
+            types = infer_types(tokens, [c for c in tokens.columns if c not in ("file_name", "line_no")])
+        cast_columns(tokens, types).write.mode("overwrite").parquet(output_path)
+    finally:
+        tokens.unpersist()
+    return lines.sparkSession.read.parquet(output_path)
