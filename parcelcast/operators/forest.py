@@ -18,6 +18,44 @@ from pyspark.sql import functions as F
 
 ENGINE_MAX_DEPTH = 30
 
+# Bound on the split statistics one fit may shuffle, in bytes.  The session
+# setting ``parcelcast.forest.maxHistogramBytes`` overrides it.
+MAX_HISTOGRAM_BYTES = 64 * 1024 ** 3
+HISTOGRAM_LIMIT_CONF = "parcelcast.forest.maxHistogramBytes"
+
+
+class ForestTooLarge(RuntimeError):
+    """A forest whose split statistics would exceed the configured bound."""
+
+
+def histogram_bytes(n_rows: int, n_trees: int, max_depth: int | None, n_numeric: int,
+                    n_indicators: int, partitions: int, max_bins: int = 32) -> int:
+    """Upper estimate of the per-node split statistics MLlib shuffles in one fit.
+
+    MLlib grows trees level by level; every node being split receives, from
+    every partition, three doubles per bin of every feature.  Numeric slots
+    have up to ``max_bins`` bins and indicator slots two.  A tree of depth
+    ``d`` splits at most ``min(2**d - 1, n_rows)`` nodes.
+    """
+    depth = ENGINE_MAX_DEPTH if max_depth is None else min(int(max_depth), ENGINE_MAX_DEPTH)
+    split_nodes = min(2 ** depth - 1, max(1, n_rows))
+    bins = n_numeric * max_bins + n_indicators * 2
+    return int(n_trees) * split_nodes * int(partitions) * bins * 3 * 8
+
+
+def check_histogram_size(spark: SparkSession, estimate: int) -> None:
+    """Refuse a fit whose split statistics would not fit the bound.
+
+    Dense per-node histograms over thousands of indicator slots (free text
+    one-hot encoded) grow with slots times nodes; such a fit would fill the
+    shuffle disks long before it finished, so it is stopped before it starts.
+    """
+    limit = int(spark.conf.get(HISTOGRAM_LIMIT_CONF, str(MAX_HISTOGRAM_BYTES)))
+    if estimate > limit:
+        raise ForestTooLarge(
+            f"forest split statistics estimated at {estimate / 1024 ** 3:.1f} GiB exceed the bound of "
+            f"{limit / 1024 ** 3:.1f} GiB ({HISTOGRAM_LIMIT_CONF}); limit the depth or the encoded slots")
+
 
 def forest_estimator(n_estimators: int, max_depth: int | None, seed: int,
                      features_col: str = "features", label_col: str = "label",

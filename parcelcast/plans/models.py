@@ -170,6 +170,8 @@ def inferred_regression_job(spark: SparkSession, root: str) -> DataFrame:
 def spec_regression_runs(spark: SparkSession, root: str) -> DataFrame:
     """One independent run per spec; stale specs are reported as failed.
 
+    A spec whose forest the size check refuses is reported as failed too.
+
     Specs are checked against the table first (one distributed check over all
     of them); each valid spec is then run on its own.  The metrics table is
     written and returned as read back.
@@ -183,7 +185,12 @@ def spec_regression_runs(spark: SparkSession, root: str) -> DataFrame:
             parts.append(spark.createDataFrame([(spec.spec_id, "failed", None, None, None, None, None)],
                                                SUMMARY_SCHEMA))
             continue
-        summary = run_summary(table, spec)
+        try:
+            summary = run_summary(table, spec)
+        except forest.ForestTooLarge:
+            parts.append(spark.createDataFrame([(spec.spec_id, "failed", None, None, None, None, None)],
+                                               SUMMARY_SCHEMA))
+            continue
         parts.append(summary.select(F.lit(spec.spec_id).alias("spec_id"), F.lit("ok").alias("status"),
                                     "n_train", "n_test", "n_features", "mse", "r2"))
     out = parts[0]

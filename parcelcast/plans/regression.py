@@ -103,17 +103,20 @@ def fit(prepared: Prepared, partitions: int | None = None, max_bins: int = 32,
     pre = preprocessing or fit_preprocessing(prepared)
     keys = list(spec.key_columns)
     train = pre.transform(prepared.train.drop("is_test")).select(*keys, encoding.FEATURES, LABEL)
+    names = encoding.slot_names(encoding.fitted_layout(pre.stages))
     train = forest.training_layout(train, keys, parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n_train = train.count()
+        n_numeric = len(prepared.num)
+        forest.check_histogram_size(spark, forest.histogram_bytes(
+            n_train, spec.n_estimators, spec.max_depth, n_numeric, len(names) - n_numeric, parts, max_bins))
         estimator = forest.forest_estimator(spec.n_estimators, spec.max_depth, spec.seed,
                                             features_col=encoding.FEATURES, label_col=LABEL,
                                             max_bins=max_bins)
         model = estimator.fit(train)
-        n_train = train.count()
     finally:
         train.unpersist()
     full = PipelineModel(list(pre.stages) + [model])
-    names = encoding.slot_names(encoding.fitted_layout(pre.stages))
     return Fitted(spec, prepared.num, prepared.cat, full, names, n_train)
 
 
