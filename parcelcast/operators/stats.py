@@ -174,10 +174,17 @@ def vocabulary(df: DataFrame, columns) -> DataFrame:
 
 
 def approx_vocabulary_sizes(df: DataFrame, columns, rsd: float = 0.01) -> DataFrame:
-    """``(column_name, n_distinct)`` from HyperLogLog++ sketches, one pass."""
+    """``(column_name, n_distinct)`` from HyperLogLog++ sketches, one pass.
+
+    The values are unpivoted to ``(feature, value)`` and sketched per feature:
+    one small sketch per group, merged map-side.  A single row of one sketch
+    per column would carry every column's registers in one aggregation
+    buffer, which at 1% error is tens of thousands of fields.
+    """
     columns = list(columns)
-    row = df.agg(*[F.approx_count_distinct(fill_category(c), rsd).alias(f"d{i}")
-                      for i, c in enumerate(columns)])
-    return row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("bigint").alias("n_distinct"))
-        for i, c in enumerate(columns)])).alias("s")).select("s.*")
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("feature"))
+    return (category_pairs(df, columns)
+            .groupBy("feature")
+            .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct"))
+            .orderBy(order)
+            .select(F.col("feature").alias("column_name"), "n_distinct"))

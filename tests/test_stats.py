@@ -35,3 +35,13 @@ def test_vocabulary_fills_gaps_and_orders_by_code_point(spark):
     got = [(r.value, r.position) for r in stats.vocabulary(df, ["s"]).orderBy("position").collect()]
     filled = sorted({v if v else "missing" for (v,) in rows})
     assert got == [(v, i + 1) for i, v in enumerate(filled)]
+
+
+def test_approx_vocabulary_sizes_within_five_percent(spark):
+    rows = [(f"v{i % 3000}", f"w{i % 7}" if i % 11 else None) for i in range(12_000)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = {r.column_name: r.n_distinct for r in stats.approx_vocabulary_sizes(df, ["a", "b"]).collect()}
+    exact = {"a": 3000, "b": 8}
+    for column, n in exact.items():
+        assert abs(got[column] - n) <= 0.05 * n
+    assert list(got) == ["a", "b"]
