@@ -9,14 +9,15 @@ Finding the cutoff needs no global sort or window: rows are counted per hash
 prefix (at most 65,536 groups per level, reduced map-side), the prefix holding
 rank ``k`` is refined until it holds few rows, and only that bucket is ranked.
 The split then becomes a filter with literal bounds.  Copies of the cutoff key
-that straddle it are the only rows ranked individually.
+that straddle it are shared out by per-partition counts, so even a key that
+holds a large part of the table is never gathered into one task.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASH_COL = "__split_hash"
@@ -66,18 +67,29 @@ def _key_equal(cut, keys) -> Column:
     return expr
 
 
-def find_cutoff(hashed: DataFrame, keys, k: int):
-    """``(cut, take)``: the k-th smallest ``(hash, keys)`` and how many of its
-    copies fall on the test side."""
+def _prefix_counts(hashed: DataFrame, cond: Column, length: int) -> list:
+    """``(prefix, count)`` of the rows matching ``cond``, in prefix order."""
+    prefix = F.substring(F.col(HASH_COL), 1, length)
+    return (hashed.where(cond).groupBy(prefix.alias("p")).count()
+            .orderBy("p").collect())
+
+
+def find_cutoff(hashed: DataFrame, keys, k: int, first_counts: list | None = None):
+    """``(cut, take, copies)``: the k-th smallest ``(hash, keys)``, how many of
+    its copies fall on the test side, and how many copies it has.
+
+    The last step counts rows per distinct ``(hash, keys)`` inside the chosen
+    bucket, so what reaches the driver is bounded by the bucket's distinct
+    keys: a key with a third of all rows is one entry, not a third of the rows.
+    """
     cond = F.lit(True)
     remaining = k
     length = 0
-    bucket_rows = None
+    counts = first_counts
     while length < 32:
         length = min(32, length + PREFIX_HEX)
-        prefix = F.substring(F.col(HASH_COL), 1, length)
-        counts = (hashed.where(cond).groupBy(prefix.alias("p")).count()
-                  .orderBy("p").collect())
+        if counts is None:
+            counts = _prefix_counts(hashed, cond, length)
         cum = 0
         chosen = None
         for row in counts:
@@ -88,33 +100,57 @@ def find_cutoff(hashed: DataFrame, keys, k: int):
         if chosen is None:
             raise ValueError("split cutoff beyond the row count")
         remaining -= cum
-        cond = cond & (prefix == F.lit(chosen["p"]))
-        bucket_rows = chosen["count"]
-        if bucket_rows <= FINAL_BUCKET_ROWS:
+        cond = cond & (F.substring(F.col(HASH_COL), 1, length) == F.lit(chosen["p"]))
+        counts = None
+        if chosen["count"] <= FINAL_BUCKET_ROWS:
             break
-    ordered = (hashed.where(cond).select(HASH_COL, *keys)
-               .orderBy(*_order_key(keys)).limit(remaining).collect())
-    cut = tuple(ordered[-1])
-    take = sum(1 for r in ordered if tuple(r) == cut)
-    return cut, take
+    groups = (hashed.where(cond).groupBy(HASH_COL, *keys).count()
+              .orderBy(*_order_key(keys)).collect())
+    cum = 0
+    for row in groups:
+        n = row["count"]
+        if cum + n >= remaining:
+            return tuple(row[c] for c in [HASH_COL, *keys]), remaining - cum, n
+        cum += n
+    raise ValueError("split cutoff beyond the row count")
+
+
+def _take_copies(ties: DataFrame, take: int) -> DataFrame:
+    """``ties`` (identical copies of one key) with exactly ``take`` flagged.
+
+    Copies are spread over many partitions; each partition's share of the
+    test places follows from per-partition counts (one row per partition),
+    and a row is flagged by its position inside its partition.  No task ever
+    holds more than its own partition of the copies.
+    """
+    pid = F.spark_partition_id()
+    per_part = ties.groupBy(pid.alias("pid")).count().orderBy("pid").collect()
+    quota: dict[int, int] = {}
+    left = take
+    for row in per_part:
+        q = min(row["count"], max(0, left))
+        quota[row["pid"]] = q
+        left -= q
+    quota_map = F.create_map(*[x for p, q in quota.items() for x in (F.lit(p), F.lit(q))]) \
+        if quota else F.create_map()
+    position = F.monotonically_increasing_id() - (pid.cast("long") * F.lit(1 << 33))
+    return ties.withColumn("is_test", position < F.coalesce(quota_map[pid], F.lit(0)).cast("long"))
 
 
 def split_frame(df: DataFrame, keys, seed: int, test_size: float) -> DataFrame:
     """``df`` with a boolean ``is_test`` column marking exactly ``k`` rows."""
     hashed = df.withColumn(HASH_COL, split_hash(seed, keys))
-    n = hashed.count()
+    first = _prefix_counts(hashed, F.lit(True), PREFIX_HEX)
+    n = sum(row["count"] for row in first)
     k = test_row_count(n, test_size)
-    cut, take = find_cutoff(hashed, keys, k)
+    cut, take, copies = find_cutoff(hashed, keys, k, first)
     equal = _key_equal(cut, keys)
-    copies = hashed.where(equal).count()
     if take == copies:
         out = hashed.withColumn("is_test", _key_less(cut, keys) | equal)
         return out.drop(HASH_COL)
-    # The cutoff key has more copies than test places left: rank only those.
+    # The cutoff key has more copies than test places left: share them out.
     rest = hashed.where(~equal).withColumn("is_test", _key_less(cut, keys))
-    rank = F.row_number().over(
-        Window.partitionBy(*keys).orderBy(F.xxhash64(*[F.col(c) for c in df.columns])))
-    ties = hashed.where(equal).withColumn("is_test", rank <= F.lit(take))
+    ties = _take_copies(hashed.where(equal), take)
     return rest.unionByName(ties).drop(HASH_COL)
 
 

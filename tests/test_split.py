@@ -45,3 +45,16 @@ def test_row_count_rules():
         split.test_row_count(1, 0.5)
     with pytest.raises(ValueError):
         split.test_row_count(10, 0.0)
+
+
+def test_hot_key_with_a_third_of_the_rows_is_split_exactly(spark):
+    # Made-up rows: one id holds a third of the table, spread over partitions.
+    rows = [(i, float(i)) for i in range(200)] + [(77, 77.0)] * 100
+    df = spark.createDataFrame(rows, "Id bigint, v double").repartition(6)
+    ranked = sorted(rows, key=lambda r: (hashlib.md5(f"3:{r[0]}".encode()).hexdigest(), r[0]))
+    for test_size in (0.1, 0.35, 0.6):
+        k = math.ceil(test_size * len(rows))
+        flagged = split_frame(df, ["Id"], 3, test_size)
+        got = sorted(r.Id for r in flagged.where("is_test").collect())
+        assert got == sorted(r[0] for r in ranked[:k])
+        assert flagged.count() == len(rows)
