@@ -47,6 +47,25 @@ def actual_vs_predicted(scored: DataFrame, key: str, actual: str = "label",
     return scored.select(F.col(key), a.alias("actual"), p.alias("predicted"), (a - p).alias("residual"))
 
 
+def error_by_group(scored: DataFrame, group: str, actual: str = "actual",
+                   predicted: str = "predicted") -> DataFrame:
+    """``(group, n, mse, bias, mae)`` per value of ``group``, largest ``mse`` first.
+
+    ``bias`` is the mean of ``predicted - actual``, so a positive value means the
+    model prices that group too high.  A null group value is its own group.  The
+    aggregation is partial per task before the shuffle, so a group holding a
+    large share of the rows costs one small buffer per task, not one big task.
+    """
+    y = _checked(F.col(actual).cast("double"), F.col(predicted))
+    d = F.col(predicted).cast("double") - y
+    return (scored.groupBy(F.col(group))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg(d * d).alias("mse"),
+                 F.avg(d).alias("bias"),
+                 F.avg(F.abs(d)).alias("mae"))
+            .orderBy(F.col("mse").desc(), F.col(group).asc_nulls_first()))
+
+
 def target_range(rows: DataFrame, actual: str) -> DataFrame:
     """``(min_actual, max_actual)`` over the rows."""
     a = F.col(actual).cast("double")

@@ -110,6 +110,19 @@ def actual_vs_predicted_grid(spark: SparkSession, root: str) -> DataFrame:
     return metrics.actual_vs_predicted_grid(actual_vs_predicted(spark, root))
 
 
+def residuals_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out ``(Neighborhood, n, mse, bias, mae)`` of the configured forest.
+
+    Shows where the model is weakest: the test rows are scored once and the
+    errors grouped by the Neighborhood the row was priced with.
+    """
+    prepared, fitted = _default_fit(spark, root)
+    if "Neighborhood" not in prepared.test.columns:
+        raise ValueError("the configured spec does not carry the Neighborhood column")
+    scored = score(fitted, prepared.test)
+    return metrics.error_by_group(scored, "Neighborhood", LABEL, "prediction")
+
+
 def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
     """``(n_test, mse, r2)`` of the fitted default model on the test rows."""
     prepared, fitted = _default_fit(spark, root)

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from parcelcast.operators.metrics import error_metrics
+from parcelcast.operators.metrics import error_by_group, error_metrics
 
 
 def test_error_metrics_match_numpy(spark):
@@ -35,3 +35,18 @@ def test_error_metrics_reject_nulls_and_empty_input(spark):
     empty = spark.createDataFrame([], "actual double, predicted double")
     with pytest.raises(Exception):
         error_metrics(empty).collect()
+
+
+def test_error_by_group_matches_brute_force(spark):
+    rows = [("A", 100.0, 110.0), ("A", 100.0, 110.0), ("A", 50.0, 40.0),
+            ("B", 10.0, 10.0), (None, 20.0, 35.0), (None, 5.0, 0.0)]
+    df = spark.createDataFrame(rows, "g string, actual double, predicted double")
+    got = {r.g: r for r in error_by_group(df, "g").collect()}
+    for g in ("A", "B", None):
+        d = np.array([p - a for k, a, p in rows if k == g])
+        assert got[g].n == len(d)
+        assert got[g].mse == pytest.approx(float((d ** 2).mean()), rel=1e-12)
+        assert got[g].bias == pytest.approx(float(d.mean()), rel=1e-12)
+        assert got[g].mae == pytest.approx(float(np.abs(d).mean()), rel=1e-12)
+    order = [r.g for r in error_by_group(df, "g").collect()]
+    assert order == [None, "A", "B"]
