@@ -15,10 +15,10 @@ from pyspark.sql import types as T
 from parcelcast.llm.distributed import components, cut_lineage
 
 SAMPLES = 128
-SEGMENT = 1 << 15
+SEGMENT = 1 << 14
 PERIOD = 1 << 12
 SPACE = 3 * SEGMENT
-CHARS_AT_ONCE = 1 << 23
+CHARS_AT_ONCE = 1 << 22
 CHANCE = 0.1
 BANDS = 24
 BAND_SYMBOLS = 8
@@ -75,7 +75,10 @@ def edit_fingerprints(texts: Sequence[str | None]) -> list[str]:
 def _fingerprints(texts: list[str]) -> list[str]:
     stay, _ = shared_walk()
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    kinds = ((codes ^ codes >> 8 ^ codes >> 16) & 255).astype(np.uint8)
+    kinds = codes.astype(np.uint8)
+    for shift in (8, 16):
+        kinds ^= (codes >> shift).astype(np.uint8)
+    del codes
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
     firsts = np.cumsum(lengths) - lengths
     segments = [(f + i, min(SEGMENT, n - i)) for f, n in zip(firsts.tolist(), lengths.tolist()) for i in range(0, n, SEGMENT)]
