@@ -21,11 +21,6 @@ def as_double(col: Column | str) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-def is_missing_number(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | F.isnan(c.cast(T.DoubleType()))
-
-
 def fill_category(col: Column | str, fill: str = MISSING_CATEGORY) -> Column:
     """The column as text with ``NULL`` and ``''`` replaced by ``fill``."""
     c = F.col(col) if isinstance(col, str) else col

@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ENGINE_MAX_DEPTH = 30
+ROWS_PER_PARTITION = 500_000
 
-# Bound on the split statistics one fit may shuffle, in bytes.  The session
-# setting ``parcelcast.forest.maxHistogramBytes`` overrides it.
+# Bound on the split statistics that a fit without a depth limit may shuffle, in bytes.
+# The session setting ``parcelcast.forest.maxHistogramBytes`` overrides it.
 MAX_HISTOGRAM_BYTES = 64 * 1024 ** 3
 HISTOGRAM_LIMIT_CONF = "parcelcast.forest.maxHistogramBytes"
 
 
 class ForestTooLarge(RuntimeError):
-    """A forest whose split statistics would exceed the configured bound."""
+    """A forest without a depth limit whose split statistics would exceed the bound."""
 
 
 def histogram_bytes(n_rows: int, n_trees: int, max_depth: int | None, n_numeric: int,
@@ -44,7 +45,7 @@ def histogram_bytes(n_rows: int, n_trees: int, max_depth: int | None, n_numeric:
 
 
 def check_histogram_size(spark: SparkSession, estimate: int) -> None:
-    """Refuse a fit whose split statistics would not fit the bound.
+    """Refuse a fit without a depth limit whose split statistics would not fit the bound.
 
     Dense per-node histograms over thousands of indicator slots (free text
     one-hot encoded) grow with slots times nodes; such a fit would fill the
@@ -70,6 +71,11 @@ def forest_estimator(n_estimators: int, max_depth: int | None, seed: int,
     )
 
 
+def training_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for the training rows: one per core, or more where that leaves too many rows in one."""
+    return max(spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_PARTITION))
+
+
 def training_layout(df: DataFrame, keys, partitions: int) -> DataFrame:
     """Rows hash-partitioned by key into a fixed count and sorted inside."""
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)

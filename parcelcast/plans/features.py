@@ -10,7 +10,6 @@ they are applied to are only ever projected, never gathered.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,7 +210,8 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 def preprocess_table(spark: SparkSession, root: str) -> DataFrame:
     """Labelled rows: key, split side, encoded features and label."""
     spec, prepared, pre = _default(spark, root)
-    return _vector_rows(pre.transform(prepared.rows), *spec.key_columns, "is_test", "label")
+    encoded = _vector_rows(pre.transform(prepared.rows), *spec.key_columns, "is_test", "label")
+    return encoded.select(*spec.key_columns, "is_test", "features", "label")
 
 
 def chain_stages(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +235,3 @@ def unseen_listing_categories(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n_rows"))
     return offered.join(seen, ["feature", "value"], "left_anti") \
         .select(F.col("feature").alias("column_name"), "value", "n_rows")
-
-
-def string_indexers(pre: PipelineModel) -> list[StringIndexerModel]:
-    return [s for s in _stages(pre) if isinstance(s, StringIndexerModel)]

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelcast.functions.missing import fill_category
 from parcelcast.operators import columns, encoding, forest, metrics, stump
 from parcelcast.plans import inputs
 from parcelcast.plans.selection import DEFAULT_SPLIT_SQL
-from parcelcast.plans.regression import (LABEL, encode, evaluation, fit_cached, importance_table,
-                                         prepare_cached, run_job, score, test_pairs)
+from parcelcast.plans.regression import (LABEL, evaluation, fit_cached, importance_table, prepare_cached,
+                                         preprocessing_cached, run_job, score, test_pairs)
 from parcelcast.session import work_path
 
 SUMMARY_SCHEMA = ("spec_id string, status string, n_train bigint, n_test bigint, n_features bigint, "
@@ -119,7 +120,7 @@ def residuals_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
     prepared, fitted = _default_fit(spark, root)
     if "Neighborhood" not in prepared.test.columns:
         raise ValueError("the configured spec does not carry the Neighborhood column")
-    scored = score(fitted, prepared.test)
+    scored = score(fitted, prepared.test).withColumn("Neighborhood", fill_category("Neighborhood"))
     return metrics.error_by_group(scored, "Neighborhood", LABEL, "prediction")
 
 
@@ -131,9 +132,10 @@ def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
 
 def stump_train(spark: SparkSession, root: str) -> DataFrame:
     """The exact best depth-1 split of the encoded training rows."""
-    prepared, fitted = _default_fit(spark, root)
-    train = encode(fitted, prepared.train.drop("is_test")).select(encoding.FEATURES, LABEL)
-    return stump.best_stump(train, fitted.names, encoding.FEATURES, LABEL)
+    prepared, pre = preprocessing_cached(inputs.sales(spark, root), inputs.spec(spark, root))
+    train = pre.transform(prepared.train.drop("is_test")).select(encoding.FEATURES, LABEL)
+    names = encoding.slot_names(encoding.fitted_layout(pre.stages))
+    return stump.best_stump(train, names, encoding.FEATURES, LABEL)
 
 
 def target_range(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +185,7 @@ def inferred_regression_job(spark: SparkSession, root: str) -> DataFrame:
 def spec_regression_runs(spark: SparkSession, root: str) -> DataFrame:
     """One independent run per spec; stale specs are reported as failed.
 
-    A spec whose forest the size check refuses is reported as failed too.
+    A spec without a depth limit whose forest would not fit the disks is reported as failed too.
 
     Specs are checked against the table first (one distributed check over all
     of them); each valid spec is then run on its own.  The metrics table is
@@ -226,10 +228,3 @@ def score_open_listings(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "listing_predictions", unique=True)
     predictions.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def training_fit_r2(spark: SparkSession, root: str, spec_id: str = inputs.INFERRED_SPEC) -> DataFrame:
-    """``(n, mse, r2)`` of a spec's model on its own training rows."""
-    prepared, fitted = _default_fit(spark, root, spec_id)
-    scored = score(fitted, prepared.train)
-    return metrics.error_metrics(scored.select(F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted")))

@@ -80,10 +80,6 @@ def prepare(table: DataFrame, spec: JobSpec) -> Prepared:
     return Prepared(spec, num, cat, flagged)
 
 
-def training_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fit_preprocessing(prepared: Prepared) -> PipelineModel:
     """Fit the preprocessing chain on the training rows only."""
     train = prepared.train.drop("is_test")
@@ -99,17 +95,18 @@ def fit(prepared: Prepared, partitions: int | None = None, max_bins: int = 32,
     """
     spec = prepared.spec
     spark = prepared.rows.sparkSession
-    parts = partitions or training_partitions(spark)
+    n_train = prepared.train.count()
+    parts = partitions or forest.training_partitions(spark, n_train)
     pre = preprocessing or fit_preprocessing(prepared)
     keys = list(spec.key_columns)
     train = pre.transform(prepared.train.drop("is_test")).select(*keys, encoding.FEATURES, LABEL)
     names = encoding.slot_names(encoding.fitted_layout(pre.stages))
     train = forest.training_layout(train, keys, parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_train = train.count()
-        n_numeric = len(prepared.num)
-        forest.check_histogram_size(spark, forest.histogram_bytes(
-            n_train, spec.n_estimators, spec.max_depth, n_numeric, len(names) - n_numeric, parts, max_bins))
+        if spec.max_depth is None:
+            n_numeric = len(prepared.num)
+            forest.check_histogram_size(spark, forest.histogram_bytes(
+                n_train, spec.n_estimators, None, n_numeric, len(names) - n_numeric, parts, max_bins))
         estimator = forest.forest_estimator(spec.n_estimators, spec.max_depth, spec.seed,
                                             features_col=encoding.FEATURES, label_col=LABEL,
                                             max_bins=max_bins)
@@ -120,16 +117,44 @@ def fit(prepared: Prepared, partitions: int | None = None, max_bins: int = 32,
     return Fitted(spec, prepared.num, prepared.cat, full, names, n_train)
 
 
-def _cached(key, build):
+def input_state(table: DataFrame) -> frozenset:
+    """Name, length and modification time of every file that ``table`` reads.
+
+    One listing per folder, so that a table rewritten under the same path is seen as new.
+    """
+    jvm, conf = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration()
+    files = set(table.inputFiles())
+    state = set()
+    for folder in {f.rsplit("/", 1)[0] for f in files}:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder))
+        for status in path.getFileSystem(conf).listStatus(path):
+            if not status.isDirectory():
+                state.add((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return frozenset(state)
+
+
+def release(value) -> None:
+    """Free the executors' copies of persisted rows."""
+    if isinstance(value, Prepared):
+        value.rows.unpersist()
+
+
+def _cached(kind: str, table: DataFrame, spec: JobSpec, build):
+    """What ``build`` returned earlier for the same plan, spec and input files, or a new result.
+
+    A result for files that have since changed is released first, so that no plan reads its rows.
+    """
+    key = (kind, table.semanticHash(), spec, id(table.sparkSession))
+    state = input_state(table)
     hit = _MODEL_CACHE.get(key)
+    if hit is not None and hit[0] == state and hit[1].sameSemantics(table):
+        return hit[2]
     if hit is not None:
-        return hit
+        release(_MODEL_CACHE.pop(key)[2])
     value = build()
     if len(_MODEL_CACHE) >= _CACHE_SIZE:
-        evicted = _MODEL_CACHE.pop(next(iter(_MODEL_CACHE)))
-        if isinstance(evicted, Prepared):
-            evicted.rows.unpersist()
-    _MODEL_CACHE[key] = value
+        release(_MODEL_CACHE.pop(next(iter(_MODEL_CACHE)))[2])
+    _MODEL_CACHE[key] = (state, table, value)
     return value
 
 
@@ -141,28 +166,29 @@ def _persisted(prepared: Prepared) -> Prepared:
     the keys.  The split's cut-off is a literal in the plan, so a lost
     executor's blocks are recomputed from a plain scan and filter.
     """
-    rows = prepared.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    cores = prepared.rows.sparkSession.sparkContext.defaultParallelism
+    rows = prepared.rows
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     return Prepared(prepared.spec, prepared.num, prepared.cat, rows)
 
 
 def prepare_cached(table: DataFrame, spec: JobSpec) -> Prepared:
     """``prepare``, reusing the split found earlier for the same plan and spec."""
-    return _cached(("split", table.semanticHash(), spec, id(table.sparkSession)),
-                   lambda: _persisted(prepare(table, spec)))
+    return _cached("split", table, spec, lambda: _persisted(prepare(table, spec)))
 
 
 def preprocessing_cached(table: DataFrame, spec: JobSpec) -> tuple[Prepared, PipelineModel]:
     prepared = prepare_cached(table, spec)
-    pre = _cached(("pre", table.semanticHash(), spec, id(table.sparkSession)),
-                  lambda: fit_preprocessing(prepared))
+    pre = _cached("pre", table, spec, lambda: fit_preprocessing(prepared))
     return prepared, pre
 
 
 def fit_cached(table: DataFrame, spec: JobSpec) -> tuple[Prepared, Fitted]:
     """``prepare`` and ``fit``, reusing an earlier fit of the same plan and spec."""
     prepared, pre = preprocessing_cached(table, spec)
-    fitted = _cached(("fit", table.semanticHash(), spec, id(table.sparkSession)),
-                     lambda: fit(prepared, preprocessing=pre))
+    fitted = _cached("fit", table, spec, lambda: fit(prepared, preprocessing=pre))
     return prepared, fitted
 
 
@@ -171,11 +197,6 @@ def score(fitted: Fitted, rows: DataFrame) -> DataFrame:
     return fitted.model.transform(rows)
 
 
-def encode(fitted: Fitted, rows: DataFrame) -> DataFrame:
-    """``rows`` with the ``features`` vector of the fitted preprocessing."""
-    return fitted.preprocessing.transform(rows)
-
-
 def test_pairs(prepared: Prepared, fitted: Fitted) -> DataFrame:
     """``(key, actual, predicted, residual)`` for every test row."""
     key = prepared.spec.key_columns[0]

@@ -32,9 +32,6 @@ from pyspark.sql import types as T
 
 from parcelcast.functions import csv_fields as cf
 
-# Header layouts beyond this count are treated as a per-file join; the names
-# of the output columns are still their union in first-seen order.
-MAX_HEADER_LAYOUTS = 1000
 # Header tables with at most this many files are broadcast to the line scan.
 MAX_BROADCAST_FILES = 200_000
 
@@ -53,27 +50,26 @@ def _fields(text: F.Column) -> F.Column:
 
 
 def header_layout(lines: DataFrame) -> LineLayout:
-    """Column names from the distinct header lines (a small, bounded collect)."""
+    """Column names of all header lines, in the order of the first file and place that has each.
+
+    The driver receives one row for each column name, however many headers there are.
+    """
     headers = (
         lines.where(F.col("line_no") == 1)
-        .select(cf.strip_carriage_return(F.col("line")).alias("header"),
-                F.col("file_name"))
-        .groupBy("header").agg(F.min("file_name").alias("first_file"))
-        .orderBy("first_file")
-        .limit(MAX_HEADER_LAYOUTS + 1)
-        .select("header", _fields(F.col("header")).alias("names"))
-        .collect()
+        .groupBy(cf.strip_carriage_return(F.col("line")).alias("header")).agg(F.min("file_name").alias("first_file"))
+        .select("header", "first_file", _fields(F.col("header")).alias("names"))
     )
-    if not headers:
+    some = headers.limit(2).collect()
+    if not some:
         raise ValueError("no header lines: no file has a line 1")
-    names: list[str] = []
-    for row in headers:
-        for n in row["names"]:
-            if n not in names:
-                names.append(n)
-    if len(headers) == 1:
-        return LineLayout(tuple(names), headers[0]["header"], tuple(headers[0]["names"]))
-    return LineLayout(tuple(names), None)
+    if len(some) == 1:
+        names = some[0]["names"]
+        return LineLayout(tuple(dict.fromkeys(names)), some[0]["header"], tuple(names))
+    first_seen = (
+        headers.select("first_file", F.posexplode("names").alias("place", "name"))
+        .groupBy("name").agg(F.min(F.struct("first_file", "place")).alias("seen")).orderBy("seen").collect()
+    )
+    return LineLayout(tuple(row["name"] for row in first_seen), None)
 
 
 def classify_lines(lines: DataFrame, layout: LineLayout | None = None) -> tuple[DataFrame, LineLayout]:

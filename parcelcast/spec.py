@@ -35,10 +35,6 @@ class JobSpec:
     top_n: int = 10
     extra: dict = field(default_factory=dict, compare=False)
 
-    @property
-    def schema_driven(self) -> bool:
-        return self.num_features is None or self.cat_features is None
-
 
 def _tuple_or_none(value):
     if value is None:

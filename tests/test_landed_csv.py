@@ -1,5 +1,6 @@
 """Landed comma-separated lines: made-up files with odd lines of every kind."""
 
+from parcelcast.functions import csv_fields
 from parcelcast.sources import landed_csv
 
 
@@ -52,3 +53,17 @@ def test_null_tokens_and_inferred_types(spark):
     assert got[2] == (None, 'she said "hi"', False)
     assert got[6] == (None, None, False)
     assert got[5] == (9.25, "tail", None)
+
+
+def test_fields_keep_their_text_at_any_length(spark):
+    long = "x" * 100_000
+    lines = [",a,b", "", f'{long},"{long}",', '"a,""b""",c', '"open, to the end']
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    found = [r[0] for r in rows.orderBy("i").select(csv_fields.split_fields(rows["line"])).collect()]
+    assert found == [["", "a", "b"], [""], [long, f'"{long}"', ""], ['"a,""b"""', "c"], ['"open, to the end']]
+
+
+def test_every_header_adds_its_columns(spark):
+    files = {f"f{i:04d}.csv": [f"Id,c{i}"] for i in range(1_100)}
+    layout = landed_csv.header_layout(_lines(spark, files))
+    assert layout.columns == ("Id", *[f"c{i}" for i in range(1_100)])
