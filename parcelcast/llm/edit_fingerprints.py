@@ -34,23 +34,39 @@ def shared_walk() -> tuple[np.ndarray, np.ndarray]:
 
     ``stay[c, j]`` says how many places of the embedding a character of kind ``c`` fills when the
     walk reaches it at place ``j``: one more than a run of tails. ``level[j]`` says how rare place
-    ``j`` is among the sampled places: each level holds half of the one before.
+    ``j`` of the first segment is among the sampled places: each level holds half of the one before.
     """
     random = np.random.default_rng(20)
     stay = np.minimum(random.geometric(0.5, (256, PERIOD)), 8).astype(np.int64)
     return stay, (random.geometric(0.5, SPACE) - 1).astype(np.int8)
 
 
-@lru_cache(maxsize=64)
-def sampled_places(level: int) -> np.ndarray:
-    return np.flatnonzero(shared_walk()[1] >= level)
-
-
 def sampling_level(chars: int) -> int:
     """The level that leaves between half of ``SAMPLES`` and ``SAMPLES`` places of a text's embedding."""
     return max(0, int(np.ceil(np.log2(max(2 * chars, 1) / SAMPLES))))
 
 
+@lru_cache(maxsize=64)
+def sampled_places(level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places sampled at ``level``, ascending, and the highest level at which each one remains.
+
+    Place ``j`` of segment ``s`` has the number ``s * SPACE + j``. The places cover the longest text of
+    that level. Each level doubles that length: it keeps about half of the places of the level before
+    and draws as many new ones from the segments added, so every part of a text is sampled alike.
+    """
+    if level <= sampling_level(SEGMENT):
+        levels = shared_walk()[1]
+        places = np.flatnonzero(levels >= level)
+        return places, levels[places]
+    places, levels = sampled_places(level - 1)
+    kept = levels >= level
+    covered = SPACE << (level - 1 - sampling_level(SEGMENT))
+    random = np.random.default_rng([20, level])
+    added = np.sort(random.choice(covered, random.binomial(covered, 0.5 ** level), replace=False)) + covered
+    return (np.concatenate([places[kept], added]),
+            np.concatenate([levels[kept], (random.geometric(0.5, len(added)) - 1 + level).astype(np.int8)]))
+
+
 def edit_fingerprints(texts: Sequence[str | None]) -> list[str]:
     """A fingerprint for each text: its sampling level and a symbol for each sampled place.
 
@@ -99,14 +115,16 @@ def _fingerprints(texts: list[str]) -> list[str]:
     found = []
     for first, length in zip(firsts.tolist(), lengths.tolist()):
         level = sampling_level(length)
-        places = sampled_places(level)
+        places, _ = sampled_places(level)
+        bounds = np.searchsorted(places, np.arange(-(-length // SEGMENT) + 1) * SPACE).tolist()
         parts = []
-        for i in range(first, first + length, SEGMENT):
+        for segment, i in enumerate(range(first, first + length, SEGMENT)):
             end = min(i + SEGMENT, first + length)
             steps = reached[i:end]
-            used = places[:np.searchsorted(places, steps[-1] + 1)]
+            own = (places[bounds[segment]:bounds[segment + 1]] - segment * SPACE).astype(np.int32)
+            used = own[:np.searchsorted(own, steps[-1] + 1)]
             part = symbols[i + np.searchsorted(steps, used, side="right") - 1].tobytes()
-            parts.append(part if end == first + length else part.ljust(len(places), b"-"))
+            parts.append(part if end == first + length else part.ljust(len(own), b"-"))
         found.append(f"{level:02x}" + b"".join(parts).decode())
     return found
 
@@ -117,8 +135,7 @@ def coarser(fingerprint: str, level: int) -> np.ndarray:
     symbols = np.frombuffer(fingerprint[2:].encode(), dtype=np.uint8)
     if own == level:
         return symbols
-    kept = shared_walk()[1][sampled_places(own)] >= level
-    return symbols[np.resize(kept, len(symbols))]
+    return symbols[sampled_places(own)[1][:len(symbols)] >= level]
 
 
 def likeness(a: str, b: str) -> float:
@@ -168,7 +185,7 @@ def band_keys(fingerprint: str, chars: int) -> list[int]:
         least = LENGTH_STEP ** shared
         level = max(int(fingerprint[:2], 16), sampling_level(int(np.ceil(least * LENGTH_STEP ** 2))))
         symbols = coarser(fingerprint, level)
-        filled = np.searchsorted(sampled_places(level), min(1.8 * least, 1.8 * SEGMENT))
+        filled = np.searchsorted(sampled_places(level)[0], min(1.8 * least, 1.8 * SEGMENT))
         filled = int(min(max(filled, 1), len(symbols)))
         if filled == 0:
             continue

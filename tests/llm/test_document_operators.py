@@ -80,6 +80,16 @@ def test_edit_fingerprints_follow_edits(odd_docs):
     assert groups[2] == 1 and groups[4] == 3 and groups[5] == 5 and len(groups) == 9
 
 
+def test_edit_fingerprints_sample_very_long_texts_throughout():
+    letters = np.random.default_rng(5).integers(97, 123, (2, 6_000_000), dtype=np.uint8)
+    one, other = (row.tobytes().decode() for row in letters)
+    halves = one[:3_000_000] + other[3_000_000:]
+    prints = edit_fingerprints.edit_fingerprints([one, other, halves, one[:5_999_000], one[:3_000_000]])
+    assert all(50 < len(p[2:].replace("-", "")) < 150 for p in prints)
+    likeness = [edit_fingerprints.likeness(prints[0], p) for p in prints]
+    assert likeness[1] < 0.15 < likeness[4] < 0.7 and 0.15 < likeness[2] < 0.7 and likeness[3] > 0.95
+
+
 def test_range_coder_round_trips():
     random = np.random.default_rng(3)
     for count in (0, 1, 63, 130, 5000):
