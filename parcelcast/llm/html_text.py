@@ -8,11 +8,12 @@ from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.llm.distributed import broadcast_if_small, cut_lineage
-from parcelcast.llm.url_filter import url_host
+from parcelcast.llm.url_filter import url_host, url_path
 from parcelcast.sources.tables import read_parquet_table
 
 MIN_PAGES = 5
@@ -153,26 +154,43 @@ def main_text(html: str | None, template: set[int]) -> str:
     return "\n".join(text for i, (text, inside) in enumerate(blocks) if inside >= in_article and i not in repeated)
 
 
+def url_section(url: Column) -> Column:
+    """The host and the first folder of the path, such as ``example.com/en/``."""
+    folder = F.regexp_extract(url_path(url), r"(?s)^/[^/]*/", 0)
+    return F.concat(url_host(url), F.when(folder == "", "/").otherwise(folder))
+
+
+def page_content(html: str | None) -> list[int]:
+    """A hash of the text of a page, then those of its different subtrees."""
+    blocks, subtrees = page_blocks(html or "")
+    text = "\n".join(block for block, _ in blocks).encode("utf-8", "replace")
+    return [xxhash.xxh64_intdigest(text) >> 1, *sorted({key for key, _, _ in subtrees})]
+
+
 def site_templates(pages: DataFrame, url: str, html: str, min_pages: int, min_share: float) -> DataFrame:
-    """Per host (``_host``), hashes of the subtrees on at least ``min_pages`` and ``min_share`` of its pages."""
+    """Hashes of the subtrees on at least ``min_pages`` and ``min_share`` of the pages of a host or section.
+
+    ``_part`` is the host or the section. Pages of equal content count once in each.
+    """
 
     @F.pandas_udf("array<long>")
-    def subtree_hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def content_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages_html in batches:
-            yield pages_html.map(lambda page: sorted({key for key, _, _ in page_blocks(page or "")[1]}))
+            yield pages_html.map(page_content)
 
-    hashes = pages.select(url_host(F.col(url)).alias("_host"), subtree_hashes(F.col(html)).alias("_hashes"))
-    # The page itself counts as subtree -1, which gives the number of pages of the host.
-    counts = (
-        hashes.select("_host", F.explode(F.concat(F.array(F.lit(-1).cast("long")), "_hashes")).alias("_hash"))
-        .groupBy("_host", "_hash").count().where(F.col("count") >= min_pages)
+    contents = (
+        pages.select(F.array(url_host(F.col(url)), url_section(F.col(url))).alias("_parts"), content_of(F.col(html)).alias("_content"))
+        .select(F.explode("_parts").alias("_part"), "_content").distinct()
     )
-    counts = cut_lineage(counts)
-    sizes = counts.where(F.col("_hash") == -1).select(F.col("_host").alias("_of"), F.col("count").alias("_pages"))
+    # The page itself counts as subtree -1, which gives the number of pages of the host or section.
+    hashes = F.concat(F.array(F.lit(-1).cast("long")), F.slice("_content", F.lit(2), F.size("_content")))
+    counts = cut_lineage(contents.select("_part", F.explode(hashes).alias("_hash"))
+                         .groupBy("_part", "_hash").count().where(F.col("count") >= min_pages))
+    sizes = counts.where(F.col("_hash") == -1).select(F.col("_part").alias("_of"), F.col("count").alias("_pages"))
     return (
-        counts.where(F.col("_hash") != -1).join(broadcast_if_small(sizes), F.col("_host") == F.col("_of"))
+        counts.where(F.col("_hash") != -1).join(broadcast_if_small(sizes), F.col("_part") == F.col("_of"))
         .where(F.col("count") >= min_share * F.col("_pages"))
-        .groupBy("_host").agg(F.sort_array(F.collect_list("_hash")).alias("_template"))
+        .groupBy("_part").agg(F.sort_array(F.collect_list("_hash")).alias("_template"))
     )
 
 
@@ -180,26 +198,31 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", min_pag
                  min_share: float = MIN_SHARE) -> DataFrame:
     """All rows and columns plus ``text``, the main text of each page, one line for each block.
 
-    A first pass hashes the element subtrees of every page and Spark counts them for each host. The
-    second drops subtrees found on many pages of the host, and page furniture known by its tag or
-    class. White space inside a block becomes one space and character references are decoded.
+    A first pass hashes the element subtrees of every page and Spark counts them for each host and
+    for each section, the first folder of the path. The second drops subtrees found on many pages of
+    the host or section, and page furniture known by its tag or class. White space inside a block
+    becomes one space and character references are decoded.
 
-    Null, empty or textless pages give an empty text. Pages without a host share one. Repeated rows
-    count as pages. Broken markup is read as far as it goes. An input column ``text`` is replaced.
+    Null, empty or textless pages give an empty text. Pages without a host share one. Copies of a
+    page count once, so that they do not make its article a template. Broken markup is read as far
+    as it goes. An input column ``text`` is replaced.
     """
     templates = cut_lineage(site_templates(pages, url, html, min_pages, min_share))
+    of_host = templates.where(~F.col("_part").contains("/")).toDF("_host", "_host_template")
+    of_section = templates.where(F.col("_part").contains("/")).toDF("_section", "_section_template")
 
     @F.pandas_udf("string")
-    def text_of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for pages_html, page_templates in batches:
-            yield pd.Series([main_text(page, set() if known is None else set(known))
-                             for page, known in zip(pages_html, page_templates)], dtype=object)
+    def text_of(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for columns in batches:
+            yield pd.Series([main_text(page, {key for known in templates if known is not None for key in known})
+                             for page, *templates in zip(*columns)], dtype=object)
 
     return (
-        pages.drop("text").withColumn("_site", url_host(F.col(url)))
-        .join(broadcast_if_small(templates), F.col("_site") == F.col("_host"), "left")
-        .withColumn("text", text_of(F.col(html), F.col("_template")))
-        .drop("_site", "_host", "_template")
+        pages.drop("text")
+        .join(broadcast_if_small(of_host), url_host(F.col(url)) == F.col("_host"), "left")
+        .join(broadcast_if_small(of_section), url_section(F.col(url)) == F.col("_section"), "left")
+        .withColumn("text", text_of(F.col(html), F.col("_host_template"), F.col("_section_template")))
+        .drop("_host", "_host_template", "_section", "_section_template")
     )
 
 

@@ -20,6 +20,18 @@ def test_article_text_without_furniture_and_templates(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_copies_are_no_template_and_sections_have_their_own(spark):
+    page = "<body><div>{}</div><p>Own text {}</p></body>"
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, f"http://a.example/{i}", page.format("Copied article", "too")) for i in range(9)]
+    rows += [(100 * s + i, f"http://b.example/{s}/{i}", page.format("Notice" if s == 1 else f"Intro {s} {letters[i]}" + letters[s], letters[i]))
+             for s in range(1, 8) for i in range(10)]
+    texts = {r["page_id"]: r["text"] for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(texts[i] == "Copied article\nOwn text too" for i in range(9))
+    assert texts[103] == "Own text d" and texts[203] == "Intro 2 dc\nOwn text d"
+
+
 def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     urls = ["http://WWW.example.com/en/1", "http://a.example.com/en/1", "http://example.com/de", "http://b.net/es/1", "http://b.net/en/1",
             "http://example.com", None, "no scheme"]
