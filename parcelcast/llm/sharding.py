@@ -39,16 +39,37 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
     return cuts_within(sizes, low)
 
 
+def shard_numbers(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each of the ordered groups.
+
+    A group above an even share of what is left gets a shard of its own, largest first, and these
+    shards come last. The others are cut into contiguous runs over the remaining shards.
+    """
+    own, rest = [], int(sizes.sum())
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        if int(sizes[i]) * (shards - len(own)) <= rest:
+            break
+        own.append(i)
+        rest -= int(sizes[i])
+    others = np.delete(np.arange(len(sizes)), own)
+    numbers = np.empty(len(sizes), dtype=np.int64)
+    starts = minimax_cuts(sizes[others], shards - len(own))
+    numbers[others] = np.searchsorted(starts, np.arange(len(others)), side="right") - 1
+    numbers[own] = len(starts) + np.arange(len(own))
+    return numbers
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Add ``size``, ``text_crc32``, ``shard`` and ``slot`` to the ``key`` column of every document.
 
     Texts are ordered by hash and fall into ``2 ** 16`` groups that are never cut, so equal texts
-    share a shard. The driver sees only the sums of those groups, finds the smallest capacity
-    with which a greedy pass needs at most ``shards`` shards, and cuts there. ``slot`` numbers the
-    rows of a shard from 0 in the order of a hash of ``key``.
+    share a shard. The driver sees only the sums of those groups. It gives groups larger than an even
+    share a shard each, finds the smallest capacity with which a greedy pass fits the others into the
+    remaining shards, and cuts there. ``slot`` numbers the rows of a shard from 0 in the order of a
+    hash of ``key``.
 
-    A null text counts as empty. Rows with equal keys keep separate slots. A group larger than an
-    even share gets a shard of its own, and then some shards may stay empty.
+    A null text counts as empty. Rows with equal keys keep separate slots. With fewer groups than
+    shards, some shards stay empty.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = cut_lineage(docs.select(
@@ -59,8 +80,11 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, text: str = "text", key
         F.xxhash64(F.col(key), F.lit(1)).alias("_order"),
     ))
     groups = rows.groupBy("_group_of").agg(F.sum("size").alias("bytes")).toPandas().sort_values("_group_of")
-    starts = [int(groups["_group_of"].iloc[i]) for i in minimax_cuts(groups["bytes"].to_numpy(), shards)]
-    shard = sum((F.when(F.col("_group_of") >= s, 1).otherwise(0) for s in starts[1:]), F.lit(0))
+    names, numbers = groups["_group_of"].to_numpy(), shard_numbers(groups["bytes"].to_numpy(), shards)
+    # The number changes at few groups only: where a run starts, and before and after a group with its own shard.
+    shard = F.lit(0)
+    for i in np.flatnonzero(np.diff(numbers, prepend=0)).tolist():
+        shard = F.when(F.col("_group_of") >= int(names[i]), int(numbers[i])).otherwise(shard)
     placed = rows.withColumn("shard", shard.cast("int")).withColumn("_one", F.lit(1))
     return running_total(placed, "shard", "_order", "_one", [key, "text_crc32", "size"], "slot").select(
         key, "size", "text_crc32", "shard", F.col("slot").cast("long"))

@@ -50,6 +50,13 @@ def test_shards_hold_copies_together_with_gapless_slots(odd_docs):
     assert sharding.assign_shards(odd_docs.limit(0), 3).count() == 0
 
 
+def test_shards_stay_even_beside_one_large_group_of_copies(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, repeat('x', 64), sha2(string(id), 256)) AS text")
+    sizes = {r["shard"]: r["n"] for r in sharding.assign_shards(docs, 6).groupBy("shard").agg(F.count("*").alias("n")).collect()}
+    assert sorted(sizes) == list(range(6)) and 1000 <= sizes.pop(5) <= 1005
+    assert all(390 <= n <= 410 for n in sizes.values())
+
+
 def test_simhash_links_match_brute_force():
     random = np.random.default_rng(2)
     base = random.integers(0, 2**63, 60, dtype=np.uint64)
