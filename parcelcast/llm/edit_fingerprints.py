@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,8 @@ CHARS_AT_ONCE = 1 << 22
 CHANCE = 0.1
 BANDS = 24
 BAND_SYMBOLS = 8
+CROWD = 32
+PARTS = 8
 MIN_LIKENESS = 0.8
 LENGTH_STEP = 1.25
 SYMBOLS = np.frombuffer(b"0123456789abcdef", dtype=np.uint8)
@@ -171,59 +173,100 @@ def compare_with(fingerprints: DataFrame, key: str, other_key: str, fingerprint:
             .withColumn(out, likeness_of(fingerprint, "_fingerprint")).drop("_other", "_fingerprint"))
 
 
-def band_keys(fingerprint: str, chars: int) -> list[int]:
+def band_keys(fingerprint: str, step: int, seed: int, bands: int, whole: bool = False) -> list[int]:
     """Hashes of sampled groups of symbols; texts of about one length and few edits share some of them.
 
-    Lengths fall into steps of a factor ``LENGTH_STEP``. A text gives bands for its own step and the
-    one below, at the places that all texts of that step fill.
+    Lengths fall into steps of a factor ``LENGTH_STEP``, and a text is compared within its own step
+    and the one below. The groups come from the places, in all segments, that every text of ``step``
+    fills, or with ``whole`` from those that any of them may fill.
     """
-    if chars == 0:
-        return [0]
-    step = int(np.floor(np.log(chars) / np.log(LENGTH_STEP)))
-    keys = []
-    for shared in {max(step, 0), max(step - 1, 0)}:
-        least = LENGTH_STEP ** shared
-        level = max(int(fingerprint[:2], 16), sampling_level(int(np.ceil(least * LENGTH_STEP ** 2))))
-        symbols = coarser(fingerprint, level)
-        filled = np.searchsorted(sampled_places(level)[0], min(1.8 * least, 1.8 * SEGMENT))
-        filled = int(min(max(filled, 1), len(symbols)))
-        if filled == 0:
-            continue
-        picks = np.random.default_rng(shared).integers(0, filled, (BANDS, BAND_SYMBOLS))
-        keys += [xxhash.xxh64_intdigest(part.tobytes(), shared * BANDS + band) >> 1
-                 for band, part in enumerate(symbols[picks])]
-    return keys
+    least = LENGTH_STEP ** step
+    most = least * LENGTH_STEP ** 2
+    level = max(int(fingerprint[:2], 16), sampling_level(int(np.ceil(most))))
+    segment, place = np.divmod(sampled_places(level)[0], SPACE)
+    reach = 2.2 * most if whole else 1.8 * least
+    full = (2.2 if whole else 1.8) * SEGMENT
+    usable = np.flatnonzero(place < np.clip(reach - segment * full, 0, full))
+    if len(usable) == 0:
+        usable = np.zeros(1, dtype=np.int64)
+    symbols = np.full(len(place) + 1, BLANK, dtype=np.uint8)
+    own = coarser(fingerprint, level)
+    symbols[:len(own)] = own
+    picks = usable[np.random.default_rng(seed).integers(0, len(usable), (bands, BAND_SYMBOLS))]
+    return [xxhash.xxh64_intdigest(part.tobytes() + seed.to_bytes(8, "little"), band) >> 1
+            for band, part in enumerate(symbols[picks])]
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
-def bands_of(fingerprints: pd.Series, chars: pd.Series) -> pd.Series:
-    return pd.Series([band_keys(f, int(n)) for f, n in zip(fingerprints, chars)], dtype=object)
+def bands_of(fingerprints: pd.Series, steps: pd.Series) -> pd.Series:
+    return pd.Series([band_keys(f, int(s), int(s), BANDS) for f, s in zip(fingerprints, steps)], dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def parts_of(fingerprints: pd.Series, steps: pd.Series, bands: pd.Series, parts: pd.Series) -> pd.Series:
+    return pd.Series([band_keys(f, int(s), int(b), int(n), whole=True)
+                      for f, s, b, n in zip(fingerprints, steps, bands, parts)], dtype=object)
+
+
+def alike_classes(classes: DataFrame, min_likeness: float) -> DataFrame:
+    """Links ``a``, ``b`` between the ``_class`` of different fingerprints that are alike.
+
+    In a band of up to ``CROWD`` members every pair is compared. In a larger one all members are
+    compared with one of them, a different one in each band. Those unlike it are split by further
+    symbols and treated as new bands: first in ``PARTS`` ways, so that few pairs part in all of them,
+    then in one, so that the rows only become fewer.
+    """
+    step = F.floor(F.log(F.col("_chars")) / float(np.log(LENGTH_STEP))).cast("int")
+    members = (
+        classes.where(F.col("_chars") > 0)
+        .select("_class", "fingerprint", F.explode(F.array_distinct(F.array(step, F.greatest(step - 1, F.lit(0))))).alias("_step"))
+        .select("_class", "fingerprint", "_step", F.explode(bands_of("fingerprint", "_step")).alias("_band")))
+    links, pairs = [], []
+    while True:
+        members = cut_lineage(members)
+        sizes = cut_lineage(
+            members.groupBy(F.col("_band").alias("_of"))
+            .agg(F.count("*").alias("_n"), F.min(F.struct(F.xxhash64("_class", "_band"), "_class")).alias("_leader"))
+            .where(F.col("_n") > 1).select("_of", "_n", F.col("_leader._class").alias("_leader")))
+        shared = members.join(sizes, F.col("_band") == F.col("_of"))
+        few = cut_lineage(shared.where(F.col("_n") <= CROWD).select("_band", F.col("_class").alias("a")))
+        pairs.append(few.join(few.select(F.col("_band").alias("_of"), F.col("a").alias("b")), F.col("_band") == F.col("_of"))
+                     .where(F.col("a") < F.col("b")).select("a", "b"))
+        leaders = classes.select(F.col("_class").alias("_led"), F.col("fingerprint").alias("_other"))
+        crowded = cut_lineage(
+            shared.where(F.col("_n") > CROWD).join(leaders, F.col("_leader") == F.col("_led"))
+            .select("_class", "fingerprint", "_step", "_band", "_leader",
+                    (likeness_of("fingerprint", "_other") >= min_likeness).alias("_alike")))
+        links.append(crowded.where("_alike").select(F.col("_class").alias("a"), F.col("_leader").alias("b")))
+        unlike = crowded.where(~F.col("_alike"))
+        if unlike.isEmpty():
+            break
+        parts = F.lit(PARTS if len(links) == 1 else 1)
+        members = unlike.select("_class", "fingerprint", "_step",
+                                F.explode(parts_of("fingerprint", "_step", "_band", parts)).alias("_band"))
+    left = classes.select(F.col("_class").alias("_left"), "fingerprint")
+    right = classes.select(F.col("_class").alias("_right"), F.col("fingerprint").alias("_other"))
+    compared = (
+        reduce(DataFrame.union, pairs).distinct()
+        .join(left, F.col("a") == F.col("_left")).join(right, F.col("b") == F.col("_right"))
+        .where(likeness_of("fingerprint", "_other") >= min_likeness).select("a", "b"))
+    return reduce(DataFrame.union, links, compared)
 
 
 def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
                       min_likeness: float = MIN_LIKENESS) -> DataFrame:
     """``key``, ``fingerprint`` and ``group_id`` for every row: documents that few edits turn into each other.
 
-    Different fingerprints that share a band are compared with the first of that band and linked if
-    their likeness is at least ``min_likeness``; ``group_id`` is the smallest key that links reach.
-    Like the walks, the search is a random one: a pair is missed if no band holds both, or if both
-    differ from the first in every band they share. Null and empty texts form one group. Repeated
-    rows stay, with equal results.
+    Different fingerprints that share a band are linked if their likeness is at least
+    ``min_likeness``; ``group_id`` is the smallest key that links reach. Like the walks, the search is
+    a random one: a pair is missed if no band, or no part of a crowded one, holds both. Null and empty
+    texts form one group. Repeated rows stay, with equal results.
     """
     rows = cut_lineage(docs.select(
         F.col(key), F.coalesce(F.length(text), F.lit(0)).alias("_chars"), fingerprint_of(text).alias("fingerprint")))
     classes = cut_lineage(rows.groupBy("fingerprint").agg(F.min("_chars").alias("_chars"), F.min(key).alias("_first"))
                           .withColumn("_class", F.xxhash64("fingerprint")))
-    banded = cut_lineage(classes.select("_class", "fingerprint", F.explode(bands_of("fingerprint", "_chars")).alias("_band")))
-    leaders = cut_lineage(
-        banded.groupBy(F.col("_band").alias("_of")).agg(F.min(F.struct("_class", "fingerprint")).alias("_leader"), F.count("*").alias("_n"))
-        .where(F.col("_n") > 1))
-    links = (
-        banded.join(leaders, F.col("_band") == F.col("_of")).where(F.col("_class") != F.col("_leader._class"))
-        .select(F.col("_class").alias("a"), F.col("_leader._class").alias("b"), "fingerprint",
-                F.col("_leader.fingerprint").alias("_other")).dropDuplicates(["a", "b"])
-        .where(likeness_of("fingerprint", "_other") >= min_likeness).select("a", "b"))
-    rooted = cut_lineage(classes.join(components(links), F.col("_class") == F.col("node"), "left")
+    rooted = cut_lineage(classes.join(components(alike_classes(classes, min_likeness)), F.col("_class") == F.col("node"), "left")
                          .select(F.col("fingerprint").alias("_of"), "_first", F.coalesce("root", "_class").alias("_root")))
     firsts = cut_lineage(rooted.groupBy(F.col("_root").alias("_joined")).agg(F.min("_first").alias("group_id")))
     named = cut_lineage(rooted.join(firsts, F.col("_root") == F.col("_joined")).select("_of", "group_id"))

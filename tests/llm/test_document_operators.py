@@ -97,6 +97,22 @@ def test_edit_fingerprints_sample_very_long_texts_throughout():
     assert likeness[1] < 0.15 < likeness[4] < 0.7 and 0.15 < likeness[2] < 0.7 and likeness[3] > 0.95
 
 
+def test_similar_documents_meet_in_crowds_and_beyond_the_first_segment(spark):
+    random = np.random.default_rng(8)
+
+    def letters(n):
+        return random.integers(97, 123, n, dtype=np.uint8).tobytes().decode()
+
+    opening, long = letters(1400), letters(200_000)
+    texts = [opening + letters(600) for _ in range(150)]
+    texts += [t[:1900] + letters(100) for t in texts]
+    texts += [long, letters(16_000) + long[16_000:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in edit_fingerprints.similar_documents(docs, min_likeness=0.85).collect()}
+    assert sum(groups[i] == groups[i + 150] for i in range(150)) >= 140 and len({groups[i] for i in range(150)}) > 100
+    assert groups[300] == groups[301] == 300
+
+
 def test_range_coder_round_trips():
     random = np.random.default_rng(3)
     for count in (0, 1, 63, 130, 5000):
