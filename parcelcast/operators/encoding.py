@@ -188,29 +188,48 @@ class SlotAssembler(Estimator, HasInputCols, HasOutputCol, DefaultParamsReadable
         return VectorAssembler(inputCols=present, outputCol=self.getOutputCol(), handleInvalid="error")
 
 
-def preprocessing_stages(num: list[str], cat: list[str]) -> list:
-    """Unfitted stages: numeric fill and scale, category fill and indicators,
-    then assembly into ``features`` (numeric slots first, then each block)."""
+def column_stages(num: list[str], cat: list[str]) -> list:
+    """Unfitted stages that fill and scale the numbers and fill the categories, each in its own column."""
     stages = []
-    slots = []
     if num:
         filled = [NUM_PREFIX + c for c in num]
-        scaled = [SCALED_PREFIX + c for c in num]
         stages += [MedianImputer(inputCols=list(num), outputCols=filled),
-                   PopulationScaler(inputCols=filled, outputCols=scaled)]
-        slots += scaled
+                   PopulationScaler(inputCols=filled, outputCols=[SCALED_PREFIX + c for c in num])]
     if cat:
-        filled = [CAT_PREFIX + c for c in cat]
-        idx = [INDEX_PREFIX + c for c in cat]
-        ohe = [ONEHOT_PREFIX + c for c in cat]
-        stages += [CategoryFiller(inputCols=list(cat), outputCols=filled),
-                   VocabularyIndexer(inputCols=filled, outputCols=idx),
-                   OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True, handleInvalid="error")]
-        slots += ohe
-    stages.append(SlotAssembler(inputCols=slots, outputCol=FEATURES))
+        stages.append(CategoryFiller(inputCols=list(cat), outputCols=[CAT_PREFIX + c for c in cat]))
     return stages
 
 
+def vector_stages(num: list[str], cat: list[str]) -> list:
+    """Unfitted stages that turn the columns of :func:`column_stages` into ``features``: numeric slots first,
+    then a block of indicators for each category column."""
+    filled, idx, ohe = ([p + c for c in cat] for p in (CAT_PREFIX, INDEX_PREFIX, ONEHOT_PREFIX))
+    indicators = [VocabularyIndexer(inputCols=filled, outputCols=idx),
+                  OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True, handleInvalid="error")] if cat else []
+    return [*indicators, SlotAssembler(inputCols=[SCALED_PREFIX + c for c in num] + ohe, outputCol=FEATURES)]
+
+
+def slot_table(filled: DataFrame, num: list[str], cat: list[str]) -> DataFrame:
+    """``(feature_index, feature, column_name, value)`` of every slot that the training rows ``filled`` give.
+
+    ``column_name`` is the filled or scaled column, and ``value`` is null for numbers. Slots stand as in the
+    feature vector. Values are sorted and numbered in Spark, so that a column may hold any number of them.
+    """
+    spark = filled.sparkSession
+    numbers = [SCALED_PREFIX + c for c in num if SCALED_PREFIX + c in filled.columns]
+    head = spark.createDataFrame([(i, f"num__{c[len(SCALED_PREFIX):]}", c, None) for i, c in enumerate(numbers)],
+                                 "feature_index int, feature string, column_name string, value string")
+    if not cat:
+        return head
+    pairs = filled.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("place"), F.col(f"`{CAT_PREFIX}{c}`").alias("value")) for i, c in enumerate(cat)
+    ])).alias("pair")).select("pair.*").distinct()
+    name = F.lit(list(cat))[F.col("place")]
+    return head.union(stats.numbered(pairs, "place", "value").select(
+        (F.col("position") + len(numbers)).cast("int"), F.concat(F.lit("cat__"), name, F.lit("_"), F.col("value")),
+        F.concat(F.lit(CAT_PREFIX), name), "value"))
+
+
 def fitted_layout(stages) -> list[tuple[str, str, str | None]]:
     """Slots of the assembled vector as ``(kind, column, value)``, in order.
 

@@ -1,104 +1,457 @@
-"""Random-forest regression on the encoded features, with MLlib.
-
-Settings that differ from MLlib's defaults on purpose: every feature is a
-candidate at every split (``featureSubsetStrategy='all'``), the tree count is
-always set, and "no depth limit" becomes MLlib's ceiling of 30.  MLlib grows
-all trees level by level, shuffling per-node split histograms rather than
-rows, so the cost per level is one pass over the cached training rows.
-Training rows are hash-partitioned by key and sorted within partitions first:
-MLlib's resampling depends on row placement, so a fixed layout makes a rerun
-on the same data reproduce the same forest.
+"""Random forests of regression trees over numbers and categories.
+
+Training never builds an indicator per category: a row counts towards the one value it has in each
+column, so the work follows the rows, not the size of the vocabulary. A split on a category puts one value
+against all others, as a split on its indicator would.
+
+Trees grow in two phases. Nodes with more than ``localRows`` drawn rows are split level by level: every
+task sums weights and labels by node, column and value, Spark adds the sums up and picks the best split.
+The rows of each smaller node then meet in one task, which grows the rest of that subtree. All sums are of
+whole numbers, and a row's draws depend only on its own values, so that the forest is the same however the rows
+are partitioned. Copies of a row are drawn together.
+
+A fitted forest is a table of nodes in the shared folder; it is scored, summed up, saved and loaded as such.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol, HasSeed
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ENGINE_MAX_DEPTH = 30
-ROWS_PER_PARTITION = 500_000
+from parcelcast.operators.trees import Walker, cell_sums, draws, grow
+from parcelcast.session import work_path
 
-# Bound on the split statistics that a fit without a depth limit may shuffle, in bytes.
-# The session setting ``parcelcast.forest.maxHistogramBytes`` overrides it.
-MAX_HISTOGRAM_BYTES = 64 * 1024 ** 3
-HISTOGRAM_LIMIT_CONF = "parcelcast.forest.maxHistogramBytes"
+ENGINE_MAX_DEPTH = 60
+ROWS_PER_PARTITION = 250_000
+LOCAL_ROWS = 250_000
+CUTS = 255
+CUT_ACCURACY = 10_000
+# Columns with at most this many categories travel as one byte for each row, others as an eight-byte hash.
+NARROW = 256
+# A scoring pass broadcasts whole trees up to this many nodes (about 40 bytes each), one tree at least.
+SCORING_NODES = 4_000_000
+LABEL_RANGE = 2.0**52
 
+NODES = ("tree int, node long, column int, threshold double, category long, value double, weight double, "
+         "gain double")
 
-class ForestTooLarge(RuntimeError):
-    """A forest without a depth limit whose split statistics would exceed the bound."""
 
+class _Columns(HasLabelCol, HasPredictionCol, HasSeed):
+    numberCols = Param(Params._dummy(), "numberCols", "number columns without gaps",
+                       typeConverter=TypeConverters.toListString)
+    categoryCols = Param(Params._dummy(), "categoryCols", "text columns without gaps",
+                         typeConverter=TypeConverters.toListString)
+    hashSeed = Param(Params._dummy(), "hashSeed", "seed under which no two categories of a column share a hash",
+                     typeConverter=TypeConverters.toInt)
+    numTrees = Param(Params._dummy(), "numTrees", "number of trees", typeConverter=TypeConverters.toInt)
 
-def histogram_bytes(n_rows: int, n_trees: int, max_depth: int | None, n_numeric: int,
-                    n_indicators: int, partitions: int, max_bins: int = 32) -> int:
-    """Upper estimate of the per-node split statistics MLlib shuffles in one fit.
+    def _inputs(self, rows: DataFrame) -> list[Column]:
+        """Numbers as doubles and categories as hashes; columns that an earlier stage dropped are left out."""
+        numbers = [F.col(f"`{c}`").cast("double") for c in self.getOrDefault(self.numberCols) if c in rows.columns]
+        return numbers + [category_hash(F.col(f"`{c}`"), self.getOrDefault(self.hashSeed))
+                          for c in self.getOrDefault(self.categoryCols)]
 
-    MLlib grows trees level by level; every node being split receives, from
-    every partition, three doubles per bin of every feature.  Numeric slots
-    have up to ``max_bins`` bins and indicator slots two.  A tree of depth
-    ``d`` splits at most ``min(2**d - 1, n_rows)`` nodes.
-    """
-    depth = ENGINE_MAX_DEPTH if max_depth is None else min(int(max_depth), ENGINE_MAX_DEPTH)
-    split_nodes = min(2 ** depth - 1, max(1, n_rows))
-    bins = n_numeric * max_bins + n_indicators * 2
-    return int(n_trees) * split_nodes * int(partitions) * bins * 3 * 8
+
+def category_hash(value: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), value)
 
 
-def check_histogram_size(spark: SparkSession, estimate: int) -> None:
-    """Refuse a fit without a depth limit whose split statistics would not fit the bound.
+def separating_seed(values: DataFrame) -> int:
+    """The first seed under which the distinct ``(feature, value)`` rows have distinct hashes in each feature."""
+    for seed in count():
+        hashed = values.groupBy("feature", category_hash(F.col("value"), seed).alias("hash")).count()
+        if hashed.where("count > 1").isEmpty():
+            return seed
 
-    Dense per-node histograms over thousands of indicator slots (free text
-    one-hot encoded) grow with slots times nodes; such a fit would fill the
-    shuffle disks long before it finished, so it is stopped before it starts.
+
+class ForestRegressor(Estimator, _Columns):
+    """Fits ``numTrees`` trees, each on its own resample, with all columns considered at every split.
+
+    ``maxDepth`` 0 stands for no limit but that of node numbers (60). ``rowKeys`` tell rows apart when they
+    are drawn. Without ``resample`` every tree sees each row once. Number columns split at up to 255
+    quantiles, which are all midpoints where a column has no more values.
     """
-    limit = int(spark.conf.get(HISTOGRAM_LIMIT_CONF, str(MAX_HISTOGRAM_BYTES)))
-    if estimate > limit:
-        raise ForestTooLarge(
-            f"forest split statistics estimated at {estimate / 1024 ** 3:.1f} GiB exceed the bound of "
-            f"{limit / 1024 ** 3:.1f} GiB ({HISTOGRAM_LIMIT_CONF}); limit the depth or the encoded slots")
 
+    maxDepth = Param(Params._dummy(), "maxDepth", "largest depth, 0 for none", typeConverter=TypeConverters.toInt)
+    rowKeys = Param(Params._dummy(), "rowKeys", "columns that identify a row",
+                    typeConverter=TypeConverters.toListString)
+    resample = Param(Params._dummy(), "resample", "draw rows for each tree", typeConverter=TypeConverters.toBoolean)
+    localRows = Param(Params._dummy(), "localRows", "most drawn rows of a node that one task finishes",
+                      typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, numberCols=(), categoryCols=(), labelCol="label", predictionCol="prediction", rowKeys=(),
+                 numTrees=100, maxDepth=0, seed=42, hashSeed=0, resample=True, localRows=LOCAL_ROWS):
+        super().__init__()
+        self._setDefault(numberCols=[], categoryCols=[], labelCol="label", predictionCol="prediction", rowKeys=[],
+                         numTrees=100, maxDepth=0, seed=42, hashSeed=0, resample=True, localRows=LOCAL_ROWS)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> ForestModel:
+        spark = dataset.sparkSession
+        get = lambda name: self.getOrDefault(getattr(self, name))
+        numbers = [c for c in get("numberCols") if c in dataset.columns]
+        columns = [*numbers, *get("categoryCols")]
+        names = [f"x{i}" for i in range(len(columns))]
+        y = F.col(get("labelCol")).cast("double")
+        rows = dataset.select(*[c.alias(n) for c, n in zip(self._inputs(dataset), names)], y.alias("y"),
+                              F.xxhash64(*get("rowKeys"), y).alias("r"))
+        facts = rows.agg(
+            F.count("*").alias("n"), F.min("y").alias("low"), F.max("y").alias("high"),
+            *[F.percentile_approx(n, [i / CUTS for i in range(CUTS + 1)], CUT_ACCURACY).alias(n)
+              for n in names[:len(numbers)]],
+            *[F.approx_count_distinct(n).alias(n) for n in names[len(numbers):]]).first()
+        if not facts["n"]:
+            raise ValueError("no rows to fit a forest on")
+        small = [n for n in names[len(numbers):] if facts[n] <= NARROW * 0.9]
+        known = rows.agg(*[F.sort_array(F.collect_set(n)).alias(n) for n in small]).first() if small else {}
+        coder = _Coder([np.unique(facts[n]) for n in names[:len(numbers)]],
+                       [np.array(known[n]) if n in small and len(known[n]) <= NARROW else None
+                        for n in names[len(numbers):]],
+                       facts["low"], facts["high"], facts["n"])
+        partitions = max(spark.sparkContext.defaultParallelism, -(-facts["n"] // ROWS_PER_PARTITION))
+        blocks = rows.repartition(partitions, "r").mapInPandas(coder.pack, _Coder.SCHEMA).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        growth = _Growth(coder, get("numTrees"), min(get("maxDepth") or ENGINE_MAX_DEPTH, ENGINE_MAX_DEPTH),
+                         get("seed"), get("resample"), get("localRows"))
+        path = work_path(spark, "forests", unique=True)
+        try:
+            growth.nodes(blocks, facts["n"], partitions).write.parquet(path)
+        finally:
+            blocks.unpersist()
+        return ForestModel(spark.read.schema(NODES).parquet(path))._set(
+            numberCols=numbers, **{n: get(n) for n in ("categoryCols", "hashSeed", "numTrees", "predictionCol")})
+
+
+class _Coder:
+    """Turns rows into small codes: bins of numbers, places of categories, whole-number labels."""
+
+    SCHEMA = "n int, narrow binary, wide binary, label binary, row binary"
+
+    def __init__(self, values: list[np.ndarray], known: list[np.ndarray | None], low: float, high: float, n: int):
+        # Halving first keeps the midpoint of two large values finite.
+        self.cuts = [v[:-1] / 2 + v[1:] / 2 for v in values]
+        self.known, self.middle = known, low / 2 + high / 2
+        # Labels become whole numbers, as fine as the sum over all rows allows.
+        self.scale = LABEL_RANGE / (4.0 * n * (high - low)) if high > low else 1.0
+        self.numbers, self.columns = len(values), len(values) + len(known)
+        self.wide = [len(values) + i for i, k in enumerate(known) if k is None]
+
+    def pack(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if not len(rows):
+                continue
+            narrow = [np.searchsorted(cuts, rows[f"x{i}"]) for i, cuts in enumerate(self.cuts)]
+            narrow += [np.searchsorted(known, rows[f"x{self.numbers + i}"]) for i, known in enumerate(self.known)
+                       if known is not None]
+            wide = [rows[f"x{i}"].to_numpy(np.int64) for i in self.wide]
+            label = np.rint((rows["y"].to_numpy() - self.middle) * self.scale).astype(np.int64)
+            yield pd.DataFrame({
+                "n": [len(rows)], "narrow": [np.array(narrow, dtype=np.uint8).tobytes()],
+                "wide": [np.array(wide, dtype=np.int64).tobytes()], "label": [label.tobytes()],
+                "row": [rows["r"].to_numpy(np.int64).tobytes()]})
+
+    def unpack(self, blocks: pd.DataFrame, last: str, kind: type) -> tuple[np.ndarray, ...]:
+        """The blocks' rows side by side: narrow and wide codes, labels and the bytes of column ``last``."""
+        matrix = lambda name, kind: np.concatenate([
+            np.frombuffer(b, dtype=kind).reshape(-1, n) for b, n in zip(blocks[name], blocks["n"])], axis=1)
+        return matrix("narrow", np.uint8), matrix("wide", np.int64), matrix("label", np.int64)[0], matrix(last, kind)[0]
+
+    def codes(self, narrow: np.ndarray, wide: np.ndarray) -> tuple[np.ndarray, list[int], dict[int, np.ndarray]]:
+        """A line of codes for each column, the number of codes, and the hashes behind each category's codes."""
+        out, sizes, hashes = np.empty((self.columns, narrow.shape[1]), dtype=np.int64), [], {}
+        lines = iter(narrow)
+        for i in range(self.columns):
+            if i in self.wide:
+                hashes[i], out[i] = np.unique(wide[self.wide.index(i)], return_inverse=True)
+                sizes.append(len(hashes[i]))
+            elif i < self.numbers:
+                out[i] = next(lines)
+                sizes.append(len(self.cuts[i]) + 1)
+            else:
+                out[i], hashes[i] = next(lines), self.known[i - self.numbers]
+                sizes.append(len(hashes[i]))
+        return out, sizes, hashes
+
+    def table(self, tree: int, grown: dict[str, np.ndarray], hashes: dict[int, np.ndarray]) -> pd.DataFrame:
+        """Grown nodes with thresholds, category hashes and values in place of codes and whole numbers."""
+        column, cut = grown["column"], grown["cut"]
+        threshold, category = np.zeros(len(column)), np.zeros(len(column), dtype=np.int64)
+        for i in range(self.columns):
+            here = column == i
+            if i < self.numbers:
+                threshold[here] = self.cuts[i][cut[here]]
+            else:
+                category[here] = hashes[i][cut[here]]
+        return pd.DataFrame({
+            "tree": np.int32(tree), "node": grown["node"], "column": column.astype(np.int32), "threshold": threshold,
+            "category": category, "value": self.middle + grown["total"] / grown["weight"] / self.scale,
+            "weight": grown["weight"], "gain": grown["gain"] / self.scale**2})
+
+
+class _Growth:
+    """The two phases over packed rows. ``splits`` holds the nodes that the first phase has made."""
+
+    def __init__(self, coder: _Coder, trees: int, depth: int, seed: int, resample: bool, local_rows: int):
+        self.coder, self.trees, self.depth = coder, trees, depth
+        self.seed, self.resample, self.local_rows = seed, resample, local_rows
+
+    def weights(self, rows: np.ndarray, tree: int) -> np.ndarray:
+        return draws(rows, tree, self.seed) if self.resample else np.ones(len(rows), dtype=np.uint8)
+
+    def place(self, splits: dict[int, tuple[int, int]], narrow: np.ndarray, wide: np.ndarray) -> np.ndarray:
+        """The node of one tree that each row has reached; ``splits`` has column and cut of each split node."""
+        at = np.ones(narrow.shape[1], dtype=np.int64)
+        for node in sorted(splits):
+            column, cut = splits[node]
+            here = np.flatnonzero(at == node)
+            line = column - sum(w < column for w in self.coder.wide)
+            code = wide[self.coder.wide.index(column)][here] if column in self.coder.wide else narrow[line][here]
+            left = code <= cut if column < self.coder.numbers else code == cut
+            at[here] = 2 * node + ~left
+        return at
+
+    def nodes(self, blocks: DataFrame, n: int, partitions: int) -> DataFrame:
+        """All nodes of all trees."""
+        splits: dict[int, dict[int, tuple[int, int]]] = {t: {} for t in range(self.trees)}
+        large, made = ([(t, 1) for t in range(self.trees)] if n > self.local_rows else []), []
+        done: set[tuple[int, int]] = set()
+        while large:
+            level, large = self.best_splits(blocks, splits, large), []
+            for r in level:
+                made.append(r)
+                if r["column"] is None:
+                    done.add((r["tree"], r["node"]))
+                    continue
+                splits[r["tree"]][r["node"]] = (r["column"], r["cut"])
+                for child, w, s in ((2 * r["node"], r["left_w"], r["left_s"]),
+                                    (2 * r["node"] + 1, r["w"] - r["left_w"], r["s"] - r["left_s"])):
+                    if w > self.local_rows and child.bit_length() <= self.depth:
+                        large.append((r["tree"], child))
+                    elif w > self.local_rows:
+                        made.append({"tree": r["tree"], "node": child, "column": None, "w": w, "s": s, "gain": 0.0})
+                        done.add((r["tree"], child))
+        rest = self.subtrees(blocks, splits, done, partitions)
+        return rest.union(blocks.sparkSession.createDataFrame(self.made_nodes(made), NODES)) if made else rest
+
+    def made_nodes(self, made: list) -> pd.DataFrame:
+        """The nodes of the first phase as rows of the node table."""
+        none, parts = np.zeros(0, dtype=np.int64), []
+        for r in made:
+            column, cut = (-1, 0) if r["column"] is None else (r["column"], r["cut"])
+            hashes = {i: none if k is None else k for i, k in enumerate(self.coder.known, self.coder.numbers)}
+            if column in self.coder.wide:
+                hashes[column], cut = np.array([cut]), 0
+            parts.append(self.coder.table(r["tree"], {
+                "node": np.array([r["node"]]), "column": np.array([column]), "cut": np.array([cut]),
+                "weight": np.array([float(r["w"])]), "total": np.array([float(r["s"])]),
+                "gain": np.array([float(r["gain"])])}, hashes))
+        return pd.concat(parts)
+
+    def best_splits(self, blocks: DataFrame, splits: dict, level: list[tuple[int, int]]) -> list:
+        """For each node of ``level`` its sums and best split; ``column`` is null where no split is left.
+
+        What reaches the driver is one row for each node that has more than ``local_rows`` rows.
+        """
+        shared = blocks.sparkSession.sparkContext.broadcast((splits, level))
+        growth = self
+
+        def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            parts = list(batches)
+            if not parts:
+                return
+            narrow, wide, label, rows = growth.coder.unpack(pd.concat(parts), "row", np.int64)
+            codes, sizes, hashes = growth.coder.codes(narrow, wide)
+            made, nodes = shared.value
+            for tree in sorted({t for t, _ in nodes}):
+                ids = np.array(sorted(n for t, n in nodes if t == tree))
+                weight, at = growth.weights(rows, tree), growth.place(made[tree], narrow, wide)
+                keep = np.flatnonzero((weight > 0) & np.isin(at, ids))
+                if not len(keep):
+                    continue
+                w, y, at = weight[keep].astype(float), label[keep], np.searchsorted(ids, at[keep])
+                low, high = np.full(len(ids), 2**62), np.full(len(ids), -(2**62))
+                np.minimum.at(low, at, y)
+                np.maximum.at(high, at, y)
+                for i, size in enumerate(sizes):
+                    node, code, cw, cs = cell_sums(at, codes[i, keep], size, len(ids), w, w * y)
+                    yield pd.DataFrame({
+                        "tree": np.int32(tree), "node": ids[node], "column": np.int32(i),
+                        "cut": hashes[i][code] if i in growth.coder.wide else code,
+                        "w": cw.astype(np.int64), "s": cs.astype(np.int64), "low": low[node], "high": high[node]})
+
+        summed = (
+            blocks.mapInPandas(cells, "tree int, node long, column int, cut long, w long, s long, low long, high long")
+            .groupBy("tree", "node", "column", "cut")
+            .agg(F.sum("w").alias("w"), F.sum("s").alias("s"), F.min("low").alias("low"), F.max("high").alias("high"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+        # Every row has one value in the first column, so that its cells add up to the whole node.
+        whole = summed.where("column = 0").groupBy("tree", "node").agg(
+            F.sum("w").alias("w"), F.sum("s").alias("s"), (F.min("low") == F.max("high")).alias("pure"))
+        # A number column has at most 256 bins, so that these windows stay small.
+        bins = Window.partitionBy("tree", "node", "column").orderBy("cut")
+        ordered = F.col("column") < self.coder.numbers
+        left = summed.where(ordered).select(
+            "tree", "node", "column", "cut", F.sum("w").over(bins).alias("left_w"), F.sum("s").over(bins).alias("left_s")
+        ).union(summed.where(~ordered).select("tree", "node", "column", "cut", "w", "s"))
+        square = lambda s, w: s.cast("double") * s / w
+        right_w, right_s = F.col("w") - F.col("left_w"), F.col("s") - F.col("left_s")
+        score = F.when(right_w > 0, square(F.col("left_s"), F.col("left_w")) + square(right_s, F.greatest(right_w, F.lit(1))))
+        # Equal scores go to the first column, then the smallest cut.
+        best = left.join(whole, ["tree", "node"]).where(score.isNotNull() & ~F.col("pure")).groupBy("tree", "node").agg(
+            F.max(F.struct(score.alias("score"), (-F.col("column")).alias("column"), F.bitwise_not("cut").alias("cut"),
+                           "left_w", "left_s")).alias("best"))
+        gain = F.greatest(F.col("best.score") - square(F.col("s"), F.col("w")), F.lit(0.0))
+        rows = whole.join(best, ["tree", "node"], "left").select(
+            "tree", "node", "w", "s", (-F.col("best.column")).alias("column"), F.bitwise_not("best.cut").alias("cut"),
+            "best.left_w", "best.left_s", F.coalesce(gain, F.lit(0.0)).alias("gain")).collect()
+        summed.unpersist()
+        shared.unpersist()
+        return rows
+
+    def subtrees(self, blocks: DataFrame, splits: dict, done: set, partitions: int) -> DataFrame:
+        """Send the drawn rows of every unfinished node to one task each and grow its subtree there."""
+        shared = blocks.sparkSession.sparkContext.broadcast((splits, done))
+        growth = self
+
+        def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            parts = list(batches)
+            if not parts:
+                return
+            narrow, wide, label, rows = growth.coder.unpack(pd.concat(parts), "row", np.int64)
+            made, finished = shared.value
+            for tree in range(growth.trees):
+                weight = growth.weights(rows, tree)
+                drawn = np.flatnonzero(weight)
+                at = growth.place(made[tree], narrow, wide)[drawn] if made[tree] else np.ones(len(drawn), dtype=np.int64)
+                ids = np.unique(at)
+                for node in ids:
+                    if (tree, node) in finished:
+                        continue
+                    here = drawn[at == node] if len(ids) > 1 else drawn
+                    yield pd.DataFrame({
+                        "tree": np.int32([tree]), "node": [node], "n": np.int32([len(here)]),
+                        "narrow": [narrow[:, here].tobytes()], "wide": [wide[:, here].tobytes()],
+                        "label": [label[here].tobytes()], "weight": [weight[here].tobytes()]})
+
+        def finish(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+            tree, root = (int(k) for k in key)
+            narrow, wide, label, weight = growth.coder.unpack(parts, "weight", np.uint8)
+            codes, sizes, hashes = growth.coder.codes(narrow, wide)
+            levels = growth.depth + 1 - root.bit_length()
+            return growth.coder.table(tree, grow(codes, sizes, growth.coder.numbers, weight, label, root, levels), hashes)
+
+        dealt = blocks.mapInPandas(
+            deal, "tree int, node long, n int, narrow binary, wide binary, label binary, weight binary")
+        return dealt.repartition(4 * partitions, "tree", "node").groupBy("tree", "node").applyInPandas(finish, NODES)
+
+
+class ForestModel(Model, _Columns, MLWritable, MLReadable):
+    """A fitted forest. ``nodes`` has one row for each node of each tree; leaves have column -1."""
+
+    def __init__(self, nodes: DataFrame | None = None):
+        super().__init__()
+        self._setDefault(predictionCol="prediction")
+        self.nodes = nodes
+        self._walkers: list | None = None
+
+    def _tree_groups(self) -> list[tuple[int, int]]:
+        """Ranges of trees with at most ``SCORING_NODES`` nodes each, or a single tree."""
+        groups: list[list[int]] = []
+        for tree, n in self.nodes.groupBy("tree").count().orderBy("tree").collect():
+            if groups and groups[-1][2] + n <= SCORING_NODES:
+                groups[-1][1:] = [tree, groups[-1][2] + n]
+            else:
+                groups.append([tree, tree, n])
+        return [(first, last) for first, last, _ in groups]
+
+    def _sum_of(self, first: int, last: int):
+        """A function of the input columns: the sum of the predictions of some trees."""
+        numbers, categories = len(self.getOrDefault(self.numberCols)), len(self.getOrDefault(self.categoryCols))
+        trees = self.nodes.where(F.col("tree").between(first, last)).drop("weight", "gain").toPandas()
+        shared = self.nodes.sparkSession.sparkContext.broadcast(
+            Walker(*[trees[c].to_numpy() for c in trees.columns], numbers, categories))
+
+        @F.pandas_udf("double")
+        def walk(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            walker = shared.value
+            for columns in batches:
+                values = [c.to_numpy() for c in columns]
+                yield pd.Series(walker.sums(values[:numbers], values[numbers:]))
+
+        return walk
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """Add the mean prediction of all trees. A forest of more than ``SCORING_NODES`` nodes is walked part
+        by part, and the rows are kept in the shared folder between the parts."""
+        if self._walkers is None:
+            self._walkers = [self._sum_of(*group) for group in self._tree_groups()]
+        columns, out = self._inputs(dataset), self.getOrDefault(self.predictionCol)
+        total = reduce(lambda a, b: a + b, [walk(*columns) for walk in self._walkers])
+        return dataset.withColumn(out, total / self.getOrDefault(self.numTrees))
+
+    def write(self) -> MLWriter:
+        return _ForestWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ForestReader()
 
-def forest_estimator(n_estimators: int, max_depth: int | None, seed: int,
-                     features_col: str = "features", label_col: str = "label",
-                     max_bins: int = 32) -> RandomForestRegressor:
-    depth = ENGINE_MAX_DEPTH if max_depth is None else min(int(max_depth), ENGINE_MAX_DEPTH)
-    return RandomForestRegressor(
-        featuresCol=features_col, labelCol=label_col, predictionCol="prediction",
-        numTrees=int(n_estimators), maxDepth=depth, seed=int(seed),
-        featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-        minInstancesPerNode=1, maxBins=max_bins, impurity="variance",
-        maxMemoryInMB=1024, cacheNodeIds=depth > 10, checkpointInterval=10,
-    )
 
+class _ForestWriter(MLWriter):
+    def __init__(self, model: ForestModel):
+        super().__init__()
+        self.model = model
 
-def training_partitions(spark: SparkSession, n_rows: int) -> int:
-    """Partitions for the training rows: one per core, or more where that leaves too many rows in one."""
-    return max(spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_PARTITION))
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        self.model.nodes.write.parquet(f"{path}/nodes")
 
 
-def training_layout(df: DataFrame, keys, partitions: int) -> DataFrame:
-    """Rows hash-partitioned by key into a fixed count and sorted inside."""
-    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
+class _ForestReader(MLReader):
+    def load(self, path: str) -> ForestModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = ForestModel(self.sparkSession.read.schema(NODES).parquet(f"{path}/nodes"))
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
 
 
-def tree_summary(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
-    """``(tree, depth, n_leaves)`` per tree; a binary tree of ``m`` nodes has
-    ``(m + 1) / 2`` leaves."""
-    rows = [(i, int(t.depth), int((t.numNodes + 1) // 2)) for i, t in enumerate(model.trees)]
-    return spark.createDataFrame(rows, "tree int, depth int, n_leaves int")
+def tree_summary(model: ForestModel) -> DataFrame:
+    """``(tree, depth, n_leaves)`` of each tree; a single leaf has depth 0."""
+    return model.nodes.groupBy("tree").agg(
+        F.max(F.length(F.bin("node")) - 1).cast("int").alias("depth"),
+        F.count_if(F.col("column") < 0).cast("int").alias("n_leaves"))
 
 
-def importances(spark: SparkSession, model: RandomForestRegressionModel, names: list[str]) -> DataFrame:
-    """``(feature_index, feature, importance)`` for every slot.
+def importances(model: ForestModel, slots: DataFrame) -> DataFrame:
+    """``(feature_index, feature, importance)`` of every slot.
 
-    MLlib normalises each tree's variance reduction to sum to one, averages
-    over trees and normalises again; a forest without splits gives zeros.
+    ``slots`` has ``feature_index``, ``feature``, ``column_name`` and ``value``, null for numbers. A tree's error
+    reductions are scaled to a sum of one, averaged over the trees and scaled again; a forest without splits
+    gives zeros.
     """
-    vec = model.featureImportances.toArray()
-    if len(vec) != len(names):
-        raise ValueError("importance vector and slot names differ in length")
-    rows = [(i, names[i], float(vec[i])) for i in range(len(names))]
-    return spark.createDataFrame(rows, "feature_index int, feature string, importance double")
+    numbers, categories = (model.getOrDefault(p) for p in (model.numberCols, model.categoryCols))
+    place = F.create_map(*[F.lit(x) for pair in zip([*numbers, *categories], count()) for x in pair])
+    gains = model.nodes.where("column >= 0")
+    whole = gains.groupBy("tree").agg(F.sum("gain").alias("whole")).where("whole > 0")
+    shares = gains.join(whole, "tree").groupBy("column", "category").agg(F.sum(F.col("gain") / F.col("whole")).alias("share"))
+    n = whole.count()
+    coded = slots.withColumn("column", place[F.col("column_name")]).withColumn("category", F.when(
+        F.col("value").isNotNull(), category_hash(F.col("value"), model.getOrDefault(model.hashSeed))).otherwise(0))
+    return coded.join(shares, ["column", "category"], "left").select(
+        "feature_index", "feature", F.coalesce(F.col("share") / max(n, 1), F.lit(0.0)).alias("importance"))
 
 
 def top_features(importance: DataFrame, top_n: int) -> DataFrame:
@@ -107,6 +460,5 @@ def top_features(importance: DataFrame, top_n: int) -> DataFrame:
         raise ValueError("top_n must be at least 1")
     best = importance.orderBy(F.desc("importance"), F.asc("feature_index")).limit(top_n)
     # At most top_n rows remain, so ranking them in one partition is bounded.
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("importance"), F.asc("feature_index"))
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "feature_index", "feature", "importance")

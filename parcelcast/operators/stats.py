@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelcast.functions.missing import as_double, fill_category
+from parcelcast.session import ensure_checkpoint_dir
 
 DISTINCT_LIMIT = 20_000
 SKETCH_ACCURACY = 10_000
@@ -155,6 +156,22 @@ def moments(df: DataFrame, medians: dict[str, float]) -> dict[str, tuple[float,
     return out
 
 
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``position``, counted from 0 in the order of the columns ``order``.
+
+    The rows are sorted by ranges, and each range starts where the one before ends, so that no task holds
+    them all. They are kept in the checkpoint folder.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    part, starts, total = F.spark_partition_id(), {}, 0
+    for place, n in ranges.groupBy(part.alias("part")).count().orderBy("part").collect():
+        starts[place], total = total, total + n
+    start = F.lit([starts.get(i, 0) for i in range(max(starts, default=0) + 1)])[part]
+    within = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    return ranges.withColumn("position", start + within)
+
+
 def category_pairs(df: DataFrame, columns) -> DataFrame:
     """``(feature, value)`` per row and categorical column, gaps filled."""
     filled = df.select(*[fill_category(c).alias(c) for c in columns])

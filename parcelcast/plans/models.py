@@ -10,16 +10,20 @@ back, so they outlive the process and any lost executor.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.functions.missing import fill_category
 from parcelcast.operators import columns, encoding, forest, metrics, stump
 from parcelcast.plans import inputs
+from parcelcast.plans.model_store import save_model, score_with
 from parcelcast.plans.selection import DEFAULT_SPLIT_SQL
 from parcelcast.plans.regression import (LABEL, evaluation, fit_cached, importance_table, prepare_cached,
                                          preprocessing_cached, run_job, score, test_pairs)
 from parcelcast.session import work_path
+from parcelcast.sources.landed_csv import spread
 
 SUMMARY_SCHEMA = ("spec_id string, status string, n_train bigint, n_test bigint, n_features bigint, "
                   "mse double, r2 double")
@@ -60,23 +64,38 @@ def _default_fit(spark: SparkSession, root: str, spec_id: str = inputs.DEFAULT_S
     return fit_cached(inputs.sales(spark, root), spec)
 
 
-def save_model(fitted, path: str) -> str:
-    """Persist the fitted preprocessing-plus-forest pipeline for later scoring."""
-    fitted.model.write().overwrite().save(path)
-    return path
-
+def forest_train(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """``(tree, depth, n_leaves)`` of the configured forest, which is saved for scoring.
 
-def forest_train(spark: SparkSession, root: str) -> DataFrame:
-    """``(tree, depth, n_leaves)`` of the configured forest, saved for scoring."""
+    It goes to ``model_path``, or becomes the latest stored model of its spec.
+    """
     _, fitted = _default_fit(spark, root)
-    save_model(fitted, work_path(spark, "models", inputs.DEFAULT_SPEC, unique=True))
-    return forest.tree_summary(spark, fitted.forest)
+    save_model(fitted, model_path)
+    return forest.tree_summary(fitted.forest)
 
 
 def forest_train_full_depth(spark: SparkSession, root: str) -> DataFrame:
-    """``(tree, depth, n_leaves)`` of the type-chosen, unlimited-depth forest."""
+    """``(tree, depth, n_leaves)`` of the type-chosen forest without a depth limit."""
     _, fitted = _default_fit(spark, root, inputs.INFERRED_SPEC)
-    return forest.tree_summary(spark, fitted.forest)
+    return forest.tree_summary(fitted.forest)
+
+
+def price_unpriced_sales(spark: SparkSession, root: str, model_path: str) -> DataFrame:
+    """``(Id, prediction)`` of every sale recorded without a price, by the model saved at ``model_path``.
+
+    Only those sales are read. Repeated rows are all priced. The predictions are written and read back.
+    """
+    price = F.col("SalePrice")
+    unpriced = inputs.sales(spark, root).where(price.isNull() | F.isnan(price)).drop("SalePrice")
+    path = work_path(spark, "sale_predictions", unique=True)
+    score_with(spark, model_path, spread(unpriced)).select("Id", "prediction").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the configured model, then price the unpriced sales with what was saved."""
+    _, fitted = _default_fit(spark, root)
+    return price_unpriced_sales(spark, root, save_model(fitted, work_path(spark, "handed_on", unique=True)))
 
 
 def forest_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -183,9 +202,7 @@ def inferred_regression_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spec_regression_runs(spark: SparkSession, root: str) -> DataFrame:
-    """One independent run per spec; stale specs are reported as failed.
-
-    A spec without a depth limit whose forest would not fit the disks is reported as failed too.
+    """One independent run per spec; specs that name an unfit column are reported as failed.
 
     Specs are checked against the table first (one distributed check over all
     of them); each valid spec is then run on its own.  The metrics table is
@@ -199,20 +216,11 @@ def spec_regression_runs(spark: SparkSession, root: str) -> DataFrame:
         if spec.spec_id in bad:
             parts.append(spark.createDataFrame([(spec.spec_id, "failed", None, None, None, None, None)],
                                                SUMMARY_SCHEMA))
-            continue
-        try:
-            summary = run_summary(table, spec)
-        except forest.ForestTooLarge:
-            parts.append(spark.createDataFrame([(spec.spec_id, "failed", None, None, None, None, None)],
-                                               SUMMARY_SCHEMA))
-            continue
-        parts.append(summary.select(F.lit(spec.spec_id).alias("spec_id"), F.lit("ok").alias("status"),
-                                    "n_train", "n_test", "n_features", "mse", "r2"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        else:
+            parts.append(run_summary(table, spec).select(F.lit(spec.spec_id).alias("spec_id"), F.lit("ok").alias("status"),
+                                                         "n_train", "n_test", "n_features", "mse", "r2"))
     path = work_path(spark, "spec_runs", unique=True)
-    out.coalesce(1).write.mode("overwrite").parquet(path)
+    reduce(DataFrame.unionByName, parts).coalesce(1).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -224,7 +232,7 @@ def score_rows(fitted, rows: DataFrame, key: str) -> DataFrame:
 def score_open_listings(spark: SparkSession, root: str) -> DataFrame:
     """Every open listing priced by the default model; predictions written."""
     _, fitted = _default_fit(spark, root)
-    predictions = score_rows(fitted, inputs.listings(spark, root), "listing_id")
+    predictions = score_rows(fitted, spread(inputs.listings(spark, root)), "listing_id")
     path = work_path(spark, "listing_predictions", unique=True)
-    predictions.write.mode("overwrite").parquet(path)
+    predictions.write.parquet(path)
     return spark.read.parquet(path)

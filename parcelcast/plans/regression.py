@@ -1,9 +1,8 @@
 """The regression job: clean, split, fit preprocessing and forest, evaluate.
 
 ``prepare`` turns a sale table and a spec into labelled rows with the split
-flag.  ``fit`` lays the training rows out by key, persists them for the
-duration of the fit and fits one ``Pipeline`` (preprocessing stages, then the
-forest) on them alone, so no statistic ever sees a test row.  Scoring is a
+flag.  ``fit`` fits one ``Pipeline`` (preprocessing stages, then the forest) on
+the training rows alone, so no statistic ever sees a test row.  Scoring is a
 projection of the fitted stages with no shuffle; metrics are one aggregate.
 
 Fitted models are kept in a small in-process cache keyed by the table's
@@ -17,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.missing import as_double
@@ -49,23 +48,20 @@ class Prepared:
 
 @dataclass
 class Fitted:
-    """A fitted preprocessing-plus-forest pipeline and its slot layout."""
+    """A fitted preprocessing-plus-forest pipeline and the table of its encoded slots."""
 
     spec: JobSpec
     num: list[str]
     cat: list[str]
     model: PipelineModel
-    names: list[str]
+    slots: DataFrame
+    n_features: int
     n_train: int
 
     @property
-    def forest(self):
+    def forest(self) -> forest.ForestModel:
         return self.model.stages[-1]
 
-    @property
-    def preprocessing(self) -> PipelineModel:
-        return PipelineModel(self.model.stages[:-1])
-
 
 def labelled_rows(table: DataFrame, spec: JobSpec) -> tuple[DataFrame, list[str], list[str]]:
     num, cat = columns.feature_columns(table, spec)
@@ -80,41 +76,35 @@ def prepare(table: DataFrame, spec: JobSpec) -> Prepared:
     return Prepared(spec, num, cat, flagged)
 
 
-def fit_preprocessing(prepared: Prepared) -> PipelineModel:
-    """Fit the preprocessing chain on the training rows only."""
-    train = prepared.train.drop("is_test")
-    return Pipeline(stages=encoding.preprocessing_stages(prepared.num, prepared.cat)).fit(train)
+def fit_columns(prepared: Prepared) -> PipelineModel:
+    """Fit the filling and scaling of single columns on the training rows only."""
+    return Pipeline(stages=encoding.column_stages(prepared.num, prepared.cat)).fit(prepared.train)
+
+
+def fit_preprocessing(prepared: Prepared, columns_model: PipelineModel | None = None) -> PipelineModel:
+    """Fit the whole chain up to the feature vector on the training rows only."""
+    filled = columns_model or fit_columns(prepared)
+    vector = Pipeline(stages=encoding.vector_stages(prepared.num, prepared.cat))
+    return PipelineModel([*filled.stages, *vector.fit(filled.transform(prepared.train)).stages])
 
 
-def fit(prepared: Prepared, partitions: int | None = None, max_bins: int = 32,
-        preprocessing: PipelineModel | None = None) -> Fitted:
+def fit(prepared: Prepared, columns_model: PipelineModel | None = None) -> Fitted:
     """Fit preprocessing and forest on the training rows only.
 
-    The encoded training rows are laid out by key and persisted for the
-    forest's passes, then released.
+    The forest splits on the filled and scaled columns themselves. Its splits are those on the slots of the
+    encoded vector, but no vocabulary is gathered, so free text can be a feature.
     """
     spec = prepared.spec
-    spark = prepared.rows.sparkSession
-    n_train = prepared.train.count()
-    parts = partitions or forest.training_partitions(spark, n_train)
-    pre = preprocessing or fit_preprocessing(prepared)
-    keys = list(spec.key_columns)
-    train = pre.transform(prepared.train.drop("is_test")).select(*keys, encoding.FEATURES, LABEL)
-    names = encoding.slot_names(encoding.fitted_layout(pre.stages))
-    train = forest.training_layout(train, keys, parts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if spec.max_depth is None:
-            n_numeric = len(prepared.num)
-            forest.check_histogram_size(spark, forest.histogram_bytes(
-                n_train, spec.n_estimators, None, n_numeric, len(names) - n_numeric, parts, max_bins))
-        estimator = forest.forest_estimator(spec.n_estimators, spec.max_depth, spec.seed,
-                                            features_col=encoding.FEATURES, label_col=LABEL,
-                                            max_bins=max_bins)
-        model = estimator.fit(train)
-    finally:
-        train.unpersist()
-    full = PipelineModel(list(pre.stages) + [model])
-    return Fitted(spec, prepared.num, prepared.cat, full, names, n_train)
+    filled = columns_model or fit_columns(prepared)
+    train = filled.transform(prepared.train)
+    slots = encoding.slot_table(train, prepared.num, prepared.cat)
+    estimator = forest.ForestRegressor(
+        numberCols=[encoding.SCALED_PREFIX + c for c in prepared.num],
+        categoryCols=[encoding.CAT_PREFIX + c for c in prepared.cat], labelCol=LABEL, rowKeys=list(spec.key_columns),
+        numTrees=spec.n_estimators, maxDepth=spec.max_depth, seed=spec.seed,
+        hashSeed=forest.separating_seed(slots.where("value is not null").select(F.col("column_name").alias("feature"), "value")))
+    model = PipelineModel([*filled.stages, estimator.fit(train)])
+    return Fitted(spec, prepared.num, prepared.cat, model, slots, slots.count(), prepared.train.count())
 
 
 def input_state(table: DataFrame) -> frozenset:
@@ -179,17 +169,20 @@ def prepare_cached(table: DataFrame, spec: JobSpec) -> Prepared:
     return _cached("split", table, spec, lambda: _persisted(prepare(table, spec)))
 
 
-def preprocessing_cached(table: DataFrame, spec: JobSpec) -> tuple[Prepared, PipelineModel]:
+def columns_cached(table: DataFrame, spec: JobSpec) -> tuple[Prepared, PipelineModel]:
     prepared = prepare_cached(table, spec)
-    pre = _cached("pre", table, spec, lambda: fit_preprocessing(prepared))
-    return prepared, pre
+    return prepared, _cached("columns", table, spec, lambda: fit_columns(prepared))
+
+
+def preprocessing_cached(table: DataFrame, spec: JobSpec) -> tuple[Prepared, PipelineModel]:
+    prepared, filled = columns_cached(table, spec)
+    return prepared, _cached("pre", table, spec, lambda: fit_preprocessing(prepared, filled))
 
 
 def fit_cached(table: DataFrame, spec: JobSpec) -> tuple[Prepared, Fitted]:
     """``prepare`` and ``fit``, reusing an earlier fit of the same plan and spec."""
-    prepared, pre = preprocessing_cached(table, spec)
-    fitted = _cached("fit", table, spec, lambda: fit(prepared, preprocessing=pre))
-    return prepared, fitted
+    prepared, filled = columns_cached(table, spec)
+    return prepared, _cached("fit", table, spec, lambda: fit(prepared, filled))
 
 
 def score(fitted: Fitted, rows: DataFrame) -> DataFrame:
@@ -213,13 +206,12 @@ def job_summary(prepared: Prepared, fitted: Fitted) -> DataFrame:
     ev = evaluation(prepared, fitted)
     return ev.select(F.lit(fitted.n_train).cast("bigint").alias("n_train"),
                      F.col("n").cast("bigint").alias("n_test"),
-                     F.lit(len(fitted.names)).cast("bigint").alias("n_features"),
+                     F.lit(fitted.n_features).cast("bigint").alias("n_features"),
                      "mse", "r2")
 
 
 def importance_table(fitted: Fitted) -> DataFrame:
-    spark = SparkSession.getActiveSession()
-    return forest.importances(spark, fitted.forest, fitted.names)
+    return forest.importances(fitted.forest, fitted.slots)
 
 
 @dataclass
