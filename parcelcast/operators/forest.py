@@ -15,13 +15,14 @@ A fitted forest is a table of nodes in the shared folder; it is scored, summed u
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, keyword_only
+from pyspark import StorageLevel, cloudpickle, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol, HasSeed
@@ -29,9 +30,14 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelcast.operators import trees
 from parcelcast.operators.trees import Walker, cell_sums, draws, grow
 from parcelcast.session import work_path
 
+# Functions for the executors travel whole, so that training and scoring don't need this package there.
+for module in (trees, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(module)
+
 ENGINE_MAX_DEPTH = 60
 ROWS_PER_PARTITION = 250_000
 LOCAL_ROWS = 250_000
@@ -379,13 +385,14 @@ class ForestModel(Model, _Columns, MLWritable, MLReadable):
     def _sum_of(self, first: int, last: int):
         """A function of the input columns: the sum of the predictions of some trees."""
         numbers, categories = len(self.getOrDefault(self.numberCols)), len(self.getOrDefault(self.categoryCols))
-        trees = self.nodes.where(F.col("tree").between(first, last)).drop("weight", "gain").toPandas()
+        nodes = self.nodes.where(F.col("tree").between(first, last)).drop("weight", "gain").toPandas()
         shared = self.nodes.sparkSession.sparkContext.broadcast(
-            Walker(*[trees[c].to_numpy() for c in trees.columns], numbers, categories))
+            vars(Walker(*[nodes[c].to_numpy() for c in nodes.columns], numbers, categories)))
 
         @F.pandas_udf("double")
         def walk(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-            walker = shared.value
+            walker = Walker.__new__(Walker)
+            walker.__dict__.update(shared.value)
             for columns in batches:
                 values = [c.to_numpy() for c in columns]
                 yield pd.Series(walker.sums(values[:numbers], values[numbers:]))
