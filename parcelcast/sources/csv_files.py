@@ -1,15 +1,11 @@
-"""Comma-separated files on storage: writing, and reading back as lines.
+"""Comma-separated files on storage: writing, reading back, and cutting into lines.
 
-Writing uses Spark's CSV writer with a header in every part file, no row
-index, ``NULL`` as the empty field, quotes only where a field holds a comma,
-quote or line break, and no trimming of blanks.
+Writing uses Spark's CSV writer with a header in every part file, no row index, ``NULL`` as the empty field, quotes
+only where a field holds a comma, quote or line break, and no trimming of blanks.
 
-Reading turns each file into the line table that
-:mod:`parcelcast.sources.landed_csv` parses (``file_name``, ``line_no``,
-``line``), so files on storage and landed line tables share one set of rules.
-A file is read whole by one task (``wholetext``) because line numbers and the
-per-file header need the file's order; writers bound part-file size with
-``max_records_per_file``.
+Reading streams each file through Spark's parser, so that a quoted value may span lines, and then applies the same
+null tokens and type rules as for landed lines (:mod:`parcelcast.sources.landed_csv`). A file with such values
+can't be cut between tasks, so that writers bound the size of part files with ``max_records_per_file``.
 """
 
 from __future__ import annotations
@@ -19,12 +15,12 @@ from pyspark.sql import functions as F
 
 from parcelcast.sources import landed_csv
 
-MAX_RECORDS_PER_FILE = 1_000_000
+MAX_RECORDS_PER_FILE = 200_000
 
 
 def write_csv(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-    """Write ``df`` as CSV part files with a header line each."""
-    (df.write.mode("overwrite")
+    """Write ``df`` as CSV part files with a header line each, in a new folder ``path``."""
+    (df.write
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')
@@ -36,17 +32,12 @@ def write_csv(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_
      .csv(path))
 
 
-def file_lines(spark: SparkSession, path: str, pattern: str = "*.csv", root: str | None = None) -> DataFrame:
-    """``(file_name, line_no, line)`` for every line of the CSV files under ``path``.
-
-    ``file_name`` is relative to ``root`` (default ``path``).  A final newline
-    does not start an extra line.
-    """
-    root = (root or path).rstrip("/")
-    files = (spark.read.option("recursiveFileLookup", True)
-             .option("pathGlobFilter", pattern).text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("uri"), "value"))
-    return lines_of_files(files, root)
+def read_csv(spark: SparkSession, path: str, types: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Typed records of the CSV files under ``path``; without ``types`` all values decide on them."""
+    texts = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=True, maxCharsPerColumn=-1,
+                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    values = landed_csv.apply_null_tokens(texts, keep=())
+    return landed_csv.cast_columns(values, types or landed_csv.infer_types(values), keep=())
 
 
 def lines_of_files(files: DataFrame, root: str) -> DataFrame:
@@ -62,9 +53,3 @@ def _escape(text: str) -> str:
     for ch in text:
         out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
     return "".join(out)
-
-
-def read_csv(spark: SparkSession, path: str, types=None) -> DataFrame:
-    """Typed records of the CSV files under ``path``, with the landed-file rules."""
-    typed, _ = landed_csv.typed_records(file_lines(spark, path), types)
-    return typed

@@ -132,7 +132,10 @@ def spread(lines: DataFrame) -> DataFrame:
 
 def scan_records(lines: DataFrame) -> DataFrame:
     """Record lines split into header-named string fields, raw text kept."""
-    classified, layout = classify_lines(lines)
+    return _records(*classify_lines(lines))
+
+
+def _records(classified: DataFrame, layout: LineLayout) -> DataFrame:
     records = classified.where(F.col("kind") == "record")
     return records.select("file_name", "line_no", *_named_fields(records, layout))
 
@@ -197,7 +200,10 @@ def cast_columns(values: DataFrame, types: list[tuple[str, str]], keep=("file_na
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Quarantined lines: ``file_name, line_no, line, reason``."""
-    classified, _ = classify_lines(lines)
+    return _malformed(classify_lines(lines)[0])
+
+
+def _malformed(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind").isin("too_many_fields", "repeated_header")).select(
         "file_name", "line_no", "line", F.col("kind").alias("reason"))
 
@@ -222,17 +228,19 @@ def ingest_lines(lines: DataFrame, output_path: str | None = None, quarantine_pa
     from stored data instead of re-parsing the lines.
     """
     lines = spread(lines)
-    if quarantine_path is not None:
-        malformed_lines(lines).write.mode("overwrite").parquet(quarantine_path)
     if output_path is None:
         typed, _ = typed_records(lines, types)
         return typed
-    # Parse once for both the type inference pass and the write.
-    tokens = apply_null_tokens(scan_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Lines are split once, for the quarantine, the type inference and the typed table.
+    classified, layout = classify_lines(lines)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if quarantine_path is not None:
+            _malformed(classified).write.parquet(quarantine_path)
+        tokens = apply_null_tokens(_records(classified, layout))
         if types is None:
             types = infer_types(tokens, [c for c in tokens.columns if c not in ("file_name", "line_no")])
-        cast_columns(tokens, types).write.mode("overwrite").parquet(output_path)
+        cast_columns(tokens, types).write.parquet(output_path)
     finally:
-        tokens.unpersist()
+        classified.unpersist()
     return lines.sparkSession.read.parquet(output_path)
