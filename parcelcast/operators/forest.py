@@ -372,6 +372,17 @@ class ForestModel(Model, _Columns, MLWritable, MLReadable):
         self.nodes = nodes
         self._walkers: list | None = None
 
+    def limited(self, depth: int) -> ForestModel:
+        """The forest that the same rows and settings give with trees of at most ``depth``.
+
+        Splits don't depend on what lies below them, and every node keeps its mean.
+        """
+        last = F.col("node") >= 1 << depth
+        leaf = {"column": -1, "threshold": 0.0, "category": 0, "gain": 0.0}
+        nodes = self.nodes.where(F.col("node") < 1 << depth + 1).withColumns(
+            {name: F.when(last, value).otherwise(F.col(name)) for name, value in leaf.items()})
+        return self._copyValues(ForestModel(nodes))
+
     def _tree_groups(self) -> list[tuple[int, int]]:
         """Ranges of trees with at most ``SCORING_NODES`` nodes each, or a single tree."""
         groups: list[list[int]] = []

@@ -158,3 +158,19 @@ def train_test_split(df: DataFrame, keys, seed: int, test_size: float) -> tuple[
     """``(train, test)`` sides of :func:`split_frame`."""
     flagged = split_frame(df, keys, seed, test_size)
     return flagged.where(~F.col("is_test")).drop("is_test"), flagged.where(F.col("is_test")).drop("is_test")
+
+
+def with_folds(df: DataFrame, keys, seed: int, folds: int, out: str = "fold") -> DataFrame:
+    """``df`` with a fold number from 0, all copies of a key in one fold.
+
+    Folds are ranges of the keys' hashes, cut by the counts of 65,536 hash prefixes, so that their sizes
+    differ by a few rows at most, apart from copies.
+    """
+    prefix = F.substring(split_hash(seed, keys), 1, PREFIX_HEX)
+    counts = df.groupBy(prefix.alias("p")).count().orderBy("p").collect()
+    total, seen, starts = sum(row["count"] for row in counts), 0, []
+    for row in counts:
+        if len(starts) + 1 < folds and seen >= total * (len(starts) + 1) / folds:
+            starts.append(row["p"])
+        seen += row["count"]
+    return df.withColumn(out, sum(((prefix >= start).cast("int") for start in starts), F.lit(0)))

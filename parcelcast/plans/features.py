@@ -66,6 +66,10 @@ SELECT feature, value,
 FROM filled
 """
 
+DRIFT_SCHEMA = ("feature string, train_median double, train_mean double, train_std double, listing_median double, "
+                "listing_mean double, listing_std double, mean_shift double, moved boolean")
+
+
 def _stages(model: PipelineModel) -> list:
     flat = []
     for s in model.stages:
@@ -115,6 +119,29 @@ def fit_moments(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, mean double, std double, scale double")
 
 
+def spec_feature_drift(spark: SparkSession, root: str, limit: float = 0.1) -> DataFrame:
+    """Median, mean and deviation of each numeric feature in training and in open listings, to see what moved.
+
+    ``mean_shift`` is in units of the training scale; a feature has ``moved`` if that is beyond ``limit`` either
+    way, or if no listing has a value. Gaps of the listings are filled with their own median.
+    """
+    _, _, pre = _default(spark, root)
+    imputer, scaler = _stage(pre, encoding.MedianImputerModel), _stage(pre, encoding.PopulationScalerModel)
+    if imputer is None:
+        return spark.createDataFrame([], DRIFT_SCHEMA)
+    features = imputer.getInputCols()
+    listings = inputs.listings(spark, root).select(*features)
+    medians = stats.exact_medians(listings, features)
+    offered = stats.moments(listings, medians)
+    trained = zip(imputer.getMedians(), *[scaler.getOrDefault(p) for p in (scaler.means, scaler.stds, scaler.scales)])
+    rows = []
+    for name, (median, mean, std, scale) in zip(features, trained):
+        now_mean, now_std, _ = offered.get(name, (None, None, None))
+        shift = None if now_mean is None else (now_mean - mean) / scale
+        rows.append((name, median, mean, std, medians[name], now_mean, now_std, shift, shift is None or abs(shift) > limit))
+    return spark.createDataFrame(rows, DRIFT_SCHEMA)
+
+
 def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """``(feature, value, position)``: sorted distinct filled training values."""
     prepared, train = _training_rows(spark, root)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.missing import as_double
@@ -63,10 +63,11 @@ class Fitted:
         return self.model.stages[-1]
 
 
-def labelled_rows(table: DataFrame, spec: JobSpec) -> tuple[DataFrame, list[str], list[str]]:
+def labelled_rows(table: DataFrame, spec: JobSpec, *more: Column) -> tuple[DataFrame, list[str], list[str]]:
+    """The rows with a usable target: keys, features, ``label`` and the columns ``more``; and the features' names."""
     num, cat = columns.feature_columns(table, spec)
     labelled = columns.drop_missing_target(table, spec.target)
-    rows = labelled.select(*spec.key_columns, *num, *cat, as_double(spec.target).alias(LABEL))
+    rows = labelled.select(*spec.key_columns, *num, *cat, as_double(spec.target).alias(LABEL), *more)
     return rows, num, cat
 
 
