@@ -27,6 +27,8 @@ BOTTOM = np.uint64(1 << (TOP - DIGIT))
 SHIFT = np.uint64(TOP - DIGIT)
 REST = np.uint64((1 << (TOP - DIGIT)) - 1)
 U16 = np.uint64(DIGIT)
+# Trust from 0 to 3 after a wrong guess, one less, then after a right one, one more.
+TRUST = np.array([0, 0, 1, 2, 1, 2, 3, 3], dtype=np.int32)
 
 
 class Model:
@@ -36,10 +38,9 @@ class Model:
         if vocabulary > 1 << (ID_BITS - 1):
             raise ValueError(f"ids must be below {1 << (ID_BITS - 1)}")
         self.vocabulary = vocabulary
-        self.after_one = np.zeros(vocabulary, dtype=np.int64)
-        self.sure_one = np.zeros(vocabulary, dtype=np.int64)
-        self.after_two = np.zeros(1 << PAIR_BITS, dtype=np.int64)
-        self.sure_two = np.zeros(1 << PAIR_BITS, dtype=np.int64)
+        # A guess and, in the two lowest bits, how far it is to be trusted.
+        self.after_one = np.zeros(vocabulary, dtype=np.int32)
+        self.after_two = np.zeros(1 << PAIR_BITS, dtype=np.int32)
         self.events = np.tile(np.array([8, 8, 32], dtype=np.int64), (32, 1))
         self.counts = np.zeros(vocabulary, dtype=np.int64)
         self.seen: list[np.ndarray] = []
@@ -66,8 +67,8 @@ class Model:
         """Look up the guesses for the first ``lanes`` lanes and the odds of each event."""
         last = self.last[:lanes]
         self.pair = (last * 40503 + self.before[:lanes] * 2654435761 >> 7) & ((1 << PAIR_BITS) - 1)
-        self.one, self.two = self.after_one.take(last), self.after_two.take(self.pair)
-        self.trust_one, self.trust_two = self.sure_one.take(last), self.sure_two.take(self.pair)
+        known_one, known_two = self.after_one.take(last), self.after_two.take(self.pair)
+        self.one, self.two, self.trust_one, self.trust_two = known_one >> 2, known_two >> 2, known_one & 3, known_two & 3
         self.state = self.trust_two * 4 + self.trust_one + 16 * (self.one == self.two)
         widths = 1 + self.events * ((1 << EVENT_BITS) - 3) // self.events.sum(axis=1, keepdims=True)
         self.event_widths = widths
@@ -78,12 +79,11 @@ class Model:
         self.events += np.bincount(self.state * 3 + event, minlength=96).reshape(32, 3)
         self.events[self.events.sum(axis=1) > 1 << 16] //= 2
         np.maximum(self.events, 1, out=self.events)
-        for table, sure, place, guess, trust in (
-                (self.after_one, self.sure_one, last, self.one, self.trust_one),
-                (self.after_two, self.sure_two, self.pair, self.two, self.trust_two)):
-            right = guess == ids
-            table[place] = np.where(right | (trust > 0), guess, ids)
-            sure[place] = np.clip(trust + 2 * right - 1, 0, 3)
+        new = ids.astype(np.int32)
+        for table, place, guess, trust in (
+                (self.after_one, last, self.one, self.trust_one), (self.after_two, self.pair, self.two, self.trust_two)):
+            right = guess == new
+            table[place] = np.where(right | (trust > 0), guess, new) << 2 | TRUST.take(trust + 4 * right)
         self.seen.append(ids)
         self.before[:len(ids)] = last
         self.last[:len(ids)] = ids

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-import zlib
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelcast.llm.distributed import broadcast_if_small, cut_lineage
@@ -20,71 +21,47 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 20
 KNOWN_WORDS = 1 << 20
-WORDS_AT_ONCE = 512
 BLOCK_SCHEMA = "part int, block int, doc_ids array<long>, lengths array<int>, n_ids long, code binary"
 
-_encoders: dict[bytes, WordEncoder] = {}
+LATIN_WORD = re.compile(r"[A-Za-zªµºÀ-ÖØ-öø-ÿ]+")
+# Byte-level models spell each byte as a character: itself where that is visible, else the next free one from 256.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLED = {b: chr(b if b in VISIBLE else 256 + sum(n not in VISIBLE for n in range(b))) for b in range(256)}
 
 
-class WordEncoder:
-    """Token ids of texts, found once for each word and worker process.
+class WordEncoder(dict):
+    """Token ids of words as little-endian unsigned 32-bit integers, found when a word is first asked for.
 
-    For tokenizers that drop white space and part letters from punctuation, so that the ids of a
-    text are those of its words, and a final full stop or comma after a letter stands alone.
+    For byte-level tokenizers that drop white space, ignore case, and part letters from punctuation, so that the
+    ids of a text are those of its words, and a final full stop or comma after a letter stands alone.
     """
 
     def __init__(self, definition: bytes):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self.known: dict[str, bytes] = {"": b""}
-
-    @classmethod
-    def shared(cls, definition: bytes) -> WordEncoder:
-        """The encoder that this process keeps for a tokenizer."""
-        key = zlib.crc32(definition).to_bytes(4, "little")
-        if key not in _encoders:
-            _encoders[key] = cls(definition)
-        return _encoders[key]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; none for null."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*split)
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known = {"": b""}
-        missing = words - self.known.keys()
-        ended = [w for w in missing if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()]
-        missing.difference_update(ended)
-        missing.update({w[:-1] for w in ended} - self.known.keys(), {".", ","} - self.known.keys())
-        self._learn(sorted(missing))
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        return [b"".join(map(self.known.__getitem__, s)) for s in split]
-
-    def _learn(self, words: list[str]) -> None:
-        groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
-        for group, coded in zip(groups, self.tokenizer.encode_batch(list(map(" ".join, groups)), add_special_tokens=False)):
-            ids = np.array(coded.ids, dtype="<u4")
-            begins = np.fromiter((a for a, _ in coded.offsets), dtype=np.int64, count=len(ids))
-            ends = np.cumsum([len(w) + 1 for w in group])
-            cuts = np.searchsorted(begins, ends).tolist()
-            for word, start, end in zip(group, [0, *cuts], cuts):
-                self.known[word] = ids[start:end].tobytes()
-
-
-def token_ids(text: Column, definition: bytes) -> Column:
-    """The ids of a text as binary, without special tokens of the tokenizer's own."""
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder.shared(definition)
-        for texts in batches:
-            yield pd.Series([ids for i in range(0, len(texts), 1000) for ids in encoder.encode(texts.iloc[i:i + 1000].tolist())],
-                            dtype=object)
-
-    return encode(text)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        if LATIN_WORD.fullmatch(word):  # One piece of text for the model, which then needs no preparation.
+            spelled = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(SPELLED)
+            ids = [t.id for t in self.model.tokenize(spelled)]
+        elif len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+            return self._keep(word, self[word[:-1]] + self[word[-1]])
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return self._keep(word, struct.pack(f"<{len(ids)}I", *ids))
+
+    def _keep(self, word: str, ids: bytes) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text, without special tokens of the tokenizer's own; none for null."""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
 
 
 def write_token_files(docs: DataFrame, path: str, definition: bytes, text: str = "text", key: str = "doc_id",
@@ -108,11 +85,13 @@ def write_token_files(docs: DataFrame, path: str, definition: bytes, text: str =
             return pd.DataFrame({"part": part, "block": block, "doc_ids": [keys.copy()], "lengths": [[len(h) // 4 for h in held]],
                                  "n_ids": len(ids), "code": [encode_block(ids, max(size, end_id + 1))]})
 
+        encoder = WordEncoder(definition)
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else 0
-            for name, ids in zip(batch["key"].astype(object), batch["ids"]):
+            for name, words in zip(batch["key"].astype(object), batch["text"]):
+                ids = encoder.encode(words)
                 keys.append(None if pd.isna(name) else int(name))
-                held.append(bytes(ids) + end)
+                held.append(ids + end)
                 count += len(ids) // 4 + 1
                 if count >= BLOCK_IDS:
                     yield finish()
@@ -121,7 +100,8 @@ def write_token_files(docs: DataFrame, path: str, definition: bytes, text: str =
         if held:
             yield finish()
 
-    (docs.select(F.col(key).cast("long").alias("key"), token_ids(F.col(text), definition).alias("ids"))
+    # Texts are dealt before they are encoded, since Spark reads the keys once more to find the ranges.
+    (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
      .repartitionByRange(F.col("key")).sortWithinPartitions("key")
      .withColumn("part", F.spark_partition_id()).mapInPandas(pack, BLOCK_SCHEMA).write.parquet(path))
 
