@@ -21,7 +21,7 @@ from parcelcast.sources.tables import read_parquet_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language the compression classifier rejects; columns stay as they are.
 
-    Texts without letters and texts that two languages' dictionaries shrink alike go. If no document
+    Texts without letters go, and all but very short texts that two languages' dictionaries shrink alike. If no document
     has a language to learn from, only texts without letters go.
     """
     dictionaries = sample_dictionaries(docs)

@@ -17,6 +17,8 @@ SAMPLE_CHARS = 1024
 SAMPLES = 200
 BLOCK_BYTES = 4096
 MIN_MARGIN = 0.001
+# Shorter texts often compress to the same size under all dictionaries, whatever their language.
+TELLING_CHARS = 40
 UNKNOWN = "und"
 
 
@@ -75,10 +77,11 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: st
 
     The letters of the whole text are coded in blocks under every dictionary, and the smallest sum
     names the language. ``score`` is the share by which it beats the second (1 if only one language
-    is known). A document is rejected if its score is under ``min_margin``.
+    is known). A document is rejected if its score is under ``min_margin``, unless it has fewer than
+    ``TELLING_CHARS`` letters and spaces, where a single byte would have to decide.
 
     A text that is null or has no letter is ``und`` with score 0 and is rejected; so is every text
-    if there are no dictionaries. Ties go to the dictionary that comes first and are rejected.
+    if there are no dictionaries. Ties go to the dictionary that comes first.
     Input columns named like the new ones are replaced.
     """
     known = docs.sparkSession.sparkContext.broadcast(dictionaries)
@@ -106,7 +109,8 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: st
         docs.drop("lang_pred", "score", "lang_rejected")
         .withColumn("_judged", judge(F.when(has_letter, letters_only(F.col(text)))))
         .withColumns({"lang_pred": F.col("_judged.lang"), "score": F.col("_judged.score")})
-        .withColumn("lang_rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_margin))
+        .withColumn("lang_rejected", (F.col("lang_pred") == UNKNOWN) | (
+            (F.col("score") < min_margin) & (F.length(letters_only(F.col(text))) >= TELLING_CHARS)))
         .drop("_judged")
     )
 

@@ -142,6 +142,15 @@ def test_pieces_match_the_library_and_decode(odd_docs, tokenizers):
         assert row["ids"] == model.encode(row["text"] or "") and row["back"] == (row["text"] or "")
 
 
+def test_encoding_leaves_other_columns_alone(spark, tokenizers):
+    rows = [(2**60 + 1, "a b", None, [1, None]), (None, None, 1.5, None), (2**60 + 3, "c", float("inf"), [])]
+    docs = spark.createDataFrame(rows, "big long, text string, x double, list array<int>")
+    encoded = sentence_pieces.encode_pieces(docs, sentence_pieces.Pieces.load(sentence_pieces.model_path(tokenizers)))
+    assert encoded.drop("ids").schema == docs.schema
+    assert sorted(map(repr, encoded.drop("ids").collect())) == sorted(map(repr, docs.collect()))
+    assert sentence_pieces.encode_pieces(docs.limit(0), sentence_pieces.Pieces.load(sentence_pieces.model_path(tokenizers))).count() == 0
+
+
 def test_languages_are_told_apart(spark, odd_docs):
     words = {"en": "the and with this from have thing which".split(), "de": "der und mit dies von haben sache welche".split()}
     random = np.random.default_rng(4)
