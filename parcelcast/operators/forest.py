@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.operators import trees
 from parcelcast.operators.trees import Walker, cell_sums, draws, grow
-from parcelcast.session import work_path
+from parcelcast.session import ensure_checkpoint_dir, work_path
 
 # Functions for the executors travel whole, so that training and scoring don't need this package there.
 for module in (trees, sys.modules[__name__]):
@@ -411,13 +411,22 @@ class ForestModel(Model, _Columns, MLWritable, MLReadable):
         return walk
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        """Add the mean prediction of all trees. A forest of more than ``SCORING_NODES`` nodes is walked part
-        by part, and the rows are kept in the shared folder between the parts."""
-        if self._walkers is None:
-            self._walkers = [self._sum_of(*group) for group in self._tree_groups()]
-        columns, out = self._inputs(dataset), self.getOrDefault(self.predictionCol)
-        total = reduce(lambda a, b: a + b, [walk(*columns) for walk in self._walkers])
-        return dataset.withColumn(out, total / self.getOrDefault(self.numTrees))
+        """Add the mean prediction of all trees.
+
+        A forest of more than ``SCORING_NODES`` nodes is walked part by part at once, and the rows are kept in the
+        shared folder in between, so that tasks never hold more than one part. Streams take all parts together.
+        """
+        columns, out, trees = self._inputs(dataset), self.getOrDefault(self.predictionCol), self.getOrDefault(self.numTrees)
+        groups = self._tree_groups() if self._walkers is None else []
+        if self._walkers is None and (len(groups) == 1 or dataset.isStreaming):
+            self._walkers = [self._sum_of(*group) for group in groups]
+        if self._walkers is not None:
+            return dataset.withColumn(out, reduce(lambda a, b: a + b, [walk(*columns) for walk in self._walkers]) / trees)
+        ensure_checkpoint_dir(dataset.sparkSession)
+        summed = dataset.withColumn(out, F.lit(0.0))
+        for group in groups:
+            summed = summed.withColumn(out, F.col(out) + self._sum_of(*group)(*columns)).checkpoint()
+        return summed.withColumn(out, F.col(out) / trees)
 
     def write(self) -> MLWriter:
         return _ForestWriter(self)

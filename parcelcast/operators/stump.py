@@ -30,7 +30,8 @@ def best_stump(encoded: DataFrame, names: list[str], features: str = "features",
     n_all, s_all, q_all = t["N"], t["S"], t["Q"]
     if not n_all:
         return spark.createDataFrame([], _SCHEMA)
-    nonzero = (rows.select(F.posexplode("x").alias("slot", "v"), "y").where(F.col("v") != 0)
+    entries = F.filter(F.transform("x", lambda v, i: F.struct(i.alias("slot"), v.alias("v"))), lambda e: e["v"] != 0)
+    nonzero = (rows.select(F.inline(entries), "y")
                .groupBy("slot", "v").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s")))
     per_slot = nonzero.groupBy("slot").agg(F.sum("n").alias("nz_n"), F.sum("s").alias("nz_s"))
     slots = spark.range(len(names)).select(F.col("id").cast("int").alias("slot"))
