@@ -393,20 +393,21 @@ class ForestModel(Model, _Columns, MLWritable, MLReadable):
                 groups.append([tree, tree, n])
         return [(first, last) for first, last, _ in groups]
 
-    def _sum_of(self, first: int, last: int):
-        """A function of the input columns: the sum of the predictions of some trees."""
+    def _sum_of(self, first: int, last: int, credits: bool = False):
+        """A function of the input columns: the sum of the predictions of some trees, or of their credits."""
         numbers, categories = len(self.getOrDefault(self.numberCols)), len(self.getOrDefault(self.categoryCols))
         nodes = self.nodes.where(F.col("tree").between(first, last)).drop("weight", "gain").toPandas()
         shared = self.nodes.sparkSession.sparkContext.broadcast(
             vars(Walker(*[nodes[c].to_numpy() for c in nodes.columns], numbers, categories)))
 
-        @F.pandas_udf("double")
+        @F.pandas_udf("array<double>" if credits else "double")
         def walk(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
             walker = Walker.__new__(Walker)
             walker.__dict__.update(shared.value)
             for columns in batches:
                 values = [c.to_numpy() for c in columns]
-                yield pd.Series(walker.sums(values[:numbers], values[numbers:]))
+                found = (walker.credits if credits else walker.sums)(values[:numbers], values[numbers:])
+                yield pd.Series(list(found) if credits else found)
 
         return walk
 
@@ -428,6 +429,15 @@ class ForestModel(Model, _Columns, MLWritable, MLReadable):
             summed = summed.withColumn(out, F.col(out) + self._sum_of(*group)(*columns)).checkpoint()
         return summed.withColumn(out, F.col(out) / trees)
 
+    def explain(self, dataset: DataFrame, out: str = "credits") -> DataFrame:
+        """Add the mean value at the roots, then what the splits on each number and category column add to it.
+
+        A row's entries add up to its prediction. Parts of a large forest are added up in the same pass.
+        """
+        parts = [self._sum_of(*group, credits=True)(*self._inputs(dataset)) for group in self._tree_groups()]
+        total = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), parts)
+        return dataset.withColumn(out, F.transform(total, lambda x: x / self.getOrDefault(self.numTrees)))
+
     def write(self) -> MLWriter:
         return _ForestWriter(self)
 

@@ -7,6 +7,8 @@ whole numbers below 2**53 in sum, so sums are exact and do not depend on the ord
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # Cumulative Poisson distribution of rate 1 for 0, 1, 2 ... draws; what lies beyond is rarer than 2**-53.
@@ -125,21 +127,44 @@ class Walker:
         leaf = column < 0
         self.leaf, self.high[leaf] = leaf, np.inf  # A leaf sends every row back to itself.
 
-    def sums(self, numbers: list[np.ndarray], categories: list[np.ndarray]) -> np.ndarray:
-        """For each row, the sum over all trees of its leaf's value."""
-        rows = len((numbers + categories)[0])
-        x = np.empty((rows, len(numbers) + len(categories)))
+    def _values(self, numbers: list[np.ndarray], categories: list[np.ndarray]) -> np.ndarray:
+        """A line for each row, with categories as numbers."""
+        x = np.empty((len((numbers + categories)[0]), len(numbers) + len(categories)))
         for i, values in enumerate(numbers):
             x[:, i] = values
         for i, (values, known) in enumerate(zip(categories, self.known)):
             place = np.searchsorted(known, values)
             found = (place < len(known)) & (np.append(known, 0)[place] == values)
             x[:, self.numbers + i] = np.where(found, place, -1)
-        flat, start, total = x.ravel(), np.arange(rows) * x.shape[1], np.zeros(rows)
+        return x
+
+    def _steps(self, x: np.ndarray, root: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nodes that the rows leave and reach, step by step, until all have reached a leaf."""
+        flat, start, at = x.ravel(), np.arange(len(x)) * x.shape[1], np.full(len(x), root)
+        while not self.leaf[at].all():
+            v = flat[start + self.column[at]]
+            reached = self.left[at] + ~((self.low[at] <= v) & (v <= self.high[at]))
+            yield at, reached
+            at = reached
+
+    def sums(self, numbers: list[np.ndarray], categories: list[np.ndarray]) -> np.ndarray:
+        """For each row, the sum over all trees of its leaf's value."""
+        x = self._values(numbers, categories)
+        total = np.zeros(len(x))
         for root in self.roots:
-            at = np.full(rows, root)
-            while not self.leaf[at].all():
-                v = flat[start + self.column[at]]
-                at = self.left[at] + ~((self.low[at] <= v) & (v <= self.high[at]))
+            at = np.full(len(x), root)
+            for _, at in self._steps(x, root):
+                pass
             total += self.value[at]
         return total
+
+    def credits(self, numbers: list[np.ndarray], categories: list[np.ndarray]) -> np.ndarray:
+        """For each row, the sums over all trees of the root's value and of the changes that each column's splits make."""
+        x = self._values(numbers, categories)
+        out = np.zeros((len(x), x.shape[1] + 1))
+        out[:, 0] = self.value[self.roots].sum()
+        flat, start = out.ravel(), np.arange(len(x)) * out.shape[1] + 1
+        for root in self.roots:
+            for before, after in self._steps(x, root):
+                flat[start + self.column[before]] += self.value[after] - self.value[before]
+        return out

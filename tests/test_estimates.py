@@ -1,4 +1,4 @@
-"""Earlier sales against a plain search, and price ranges on prices whose spread is known."""
+"""Earlier sales against a plain search, price ranges on prices whose spread is known, and reasons of estimates."""
 
 import random
 from datetime import datetime, timedelta, timezone
@@ -43,3 +43,22 @@ def test_ranges_hold_nine_prices_in_ten(spark):
     width = lambda rows: sum(r["high"] - r["low"] for r in rows) / len(rows)
     cheap, dear = ([r for r in got if (r["prediction"] > 3500) == side] for side in (False, True))
     assert width(dear) > 1.5 * width(cheap)
+
+
+def test_reasons_add_up_to_the_estimate(spark):
+    rows = [(i, float(i % 10), None, "ab"[i // 10 % 2], "same", 100.0 * (i % 10) + 500 * (i // 10 % 2)) for i in range(400)]
+    table = spark.createDataFrame(rows, "id long, area double, gone double, kind string, flat string, price double")
+    spec = JobSpec("reasons", "price", ("id",), ("area", "gone"), ("kind", "flat"), n_estimators=12, max_depth=5)
+    prepared = regression.prepare(table, spec)
+    fitted = regression.fit(prepared)
+    estimate = {r["id"]: r["prediction"] for r in regression.score(fitted, prepared.test).collect()}
+    reasons = {}
+    for r in estimates.price_reasons(fitted, prepared.test, "id").collect():
+        reasons.setdefault(r["id"], {})[r["column_name"]] = r["contribution"]
+        assert abs(r["prediction"] - estimate[r["id"]]) < 1e-6
+    assert reasons.keys() == estimate.keys()
+    for i, found in reasons.items():
+        assert found.keys() == {"(base)", "area", "gone", "kind", "flat"} and found["gone"] == found["flat"] == 0
+        assert abs(sum(found.values()) - estimate[i]) < 1e-6
+        assert (found["kind"] > 150) == (i // 10 % 2 == 1) and (found["kind"] < -150) == (i // 10 % 2 == 0)
+    assert len({found["(base)"] for found in reasons.values()}) == 1
