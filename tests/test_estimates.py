@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from parcelcast.operators.asof import with_latest_known
@@ -62,3 +64,22 @@ def test_reasons_add_up_to_the_estimate(spark):
         assert abs(sum(found.values()) - estimate[i]) < 1e-6
         assert (found["kind"] > 150) == (i // 10 % 2 == 1) and (found["kind"] < -150) == (i // 10 % 2 == 0)
     assert len({found["(base)"] for found in reasons.values()}) == 1
+
+
+def test_linear_effects_equal_the_ridge_solution(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, float(rng.normal()), float(rng.normal() * 3), "abc"[i % 3], float(rng.normal() * 50 + 1000 + i % 3 * 40)) for i in range(300)]
+    table = spark.createDataFrame(rows, "id long, area double, age double, kind string, price double")
+    prepared = regression.prepare(table, JobSpec("line", "price", ("id",), ("area", "age"), ("kind",)))
+    pre = regression.fit_preprocessing(prepared)
+    encoded = pre.transform(prepared.train)
+    names = ["num__area", "num__age", "cat__kind_a", "cat__kind_b", "cat__kind_c"]
+    _, effects = estimates.linear_effects(encoded, names)
+    data = encoded.select("features", "label").collect()
+    x, y = np.array([r["features"].toArray() for r in data]), np.array([r["label"] for r in data])
+    centred = x - x.mean(0)
+    weights = np.linalg.solve(centred.T @ centred + np.eye(5), centred.T @ (y - y.mean()))
+    got = {r["feature_index"]: (r["feature"], r["coefficient"]) for r in effects.collect()}
+    assert [got[i][0] for i in range(-1, 5)] == ["(intercept)", *names]
+    assert [got[i][1] for i in range(-1, 5)] == pytest.approx([y.mean() - x.mean(0) @ weights, *weights], rel=1e-6, abs=1e-6)
+    assert abs(sum(got[i][1] for i in (2, 3, 4))) < 1e-6
