@@ -92,6 +92,15 @@ def test_large_forests_are_walked_in_parts(rows, monkeypatch):
     assert [r["prediction"] for r in model.transform(rows).collect()] == pytest.approx(whole)
 
 
+def test_scoring_makes_no_objects_of_nodes_on_the_driver(rows, monkeypatch):
+    model = fit(rows, numTrees=3, maxDepth=4)
+    expected = [r["prediction"] for r in model.transform(rows).collect()]
+    model._walkers = None
+    monkeypatch.setattr(type(rows), "toPandas", None)
+    monkeypatch.setattr(forest, "SCORING_NODES", 40)
+    assert [r["prediction"] for r in model.transform(rows).collect()] == pytest.approx(expected)
+
+
 def test_constant_target_and_empty_input(spark, rows):
     flat = rows.withColumn("label", rows["label"] * 0 + 7.0)
     for local_rows in (250_000, 50):
