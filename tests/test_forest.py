@@ -116,3 +116,11 @@ def test_more_categories_than_any_driver_side_list(spark):
                                            "cast(id % 2 as double) * 10 + 1 as label")
     model = ForestRegressor(categoryCols=["remark", "kind"], rowKeys=["id"], numTrees=2, maxDepth=3).fit(wide)
     assert [(r.depth, r.n_leaves) for r in forest.tree_summary(model).collect()] == [(1, 2)] * 2
+
+
+def test_trees_with_the_same_first_splits_share_their_rows():
+    left, right = ((0, 3, True),), ((0, 3, False),)
+    jobs = forest.shared_rows({left: [*range(1000)], right: [*range(1000)]}, 32)
+    assert len(jobs) == 32
+    assert sorted((path, tree) for path, some in jobs for tree in some) == sorted(
+        (path, tree) for path in (left, right) for tree in range(1000))
