@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from parcelcast.operators import forest
+from parcelcast.operators import forest, trees
 from parcelcast.operators.forest import ForestModel, ForestRegressor
 
 
@@ -124,3 +124,16 @@ def test_trees_with_the_same_first_splits_share_their_rows():
     assert len(jobs) == 32
     assert sorted((path, tree) for path, some in jobs for tree in some) == sorted(
         (path, tree) for path in (left, right) for tree in range(1000))
+
+
+def test_columns_are_counted_in_few_passes_with_exact_sums():
+    rng = np.random.default_rng(3)
+    sizes, n = [200, 200, 5, 7, 9, 11, 12, 30, 40, 100], 600_000
+    codes = np.array([rng.integers(0, size, n) for size in sizes], dtype=np.uint8)
+    cells = trees.Cells(codes, sizes, 2)
+    assert len(cells.combined) <= 6
+    some = np.sort(rng.choice(n, 50_000, replace=False))
+    w, s = rng.integers(0, 4, n).astype(float), rng.integers(-2**31, 2**31, n).astype(float)
+    expected = np.concatenate([[np.bincount(c[some], v[some], size) for v in (w, s)] for c, size in zip(codes, sizes)], axis=1)
+    assert np.array_equal(cells.sums(some, w[some], s[some]), expected)
+    assert np.array_equal(cells.only(some).sums(None, w[some], s[some]), expected)
