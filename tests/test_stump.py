@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from parcelcast.operators.stump import best_stump
+from parcelcast.operators.stump import best_stump, nonzero_entries
 
 
 def brute_force(X, y):
@@ -40,3 +40,11 @@ def test_best_stump_matches_brute_force_on_sparse_rows(spark):
 def test_best_stump_without_any_split_is_empty(spark):
     df = spark.createDataFrame([(Vectors.dense([1.0, 0.0]), 2.0)] * 3, ["features", "label"])
     assert best_stump(df, ["a", "b"]).count() == 0
+
+
+def test_sparse_vectors_are_read_without_filling_them_up(spark):
+    # An array of all two billion slots would not fit into memory.
+    wide = Vectors.sparse(2_000_000_000, {3: 1.5, 7: 0.0, 1_999_999_999: -2.0})
+    df = spark.createDataFrame([(wide,), (Vectors.dense([0.0, 4.0]),), (Vectors.dense([]),)], ["features"])
+    got = [[tuple(e) for e in r[0]] for r in df.select(nonzero_entries(df["features"])).collect()]
+    assert got == [[(3, 1.5), (1_999_999_999, -2.0)], [(1, 4.0)], []]
