@@ -126,6 +126,27 @@ def test_trees_with_the_same_first_splits_share_their_rows():
         (path, tree) for path in (left, right) for tree in range(1000))
 
 
+def test_rows_are_copied_for_no_more_tasks_than_cores(spark, rows, monkeypatch):
+    jobs, shared_rows = [], forest.shared_rows
+    monkeypatch.setattr(forest, "shared_rows", lambda *given: jobs.append(shared_rows(*given)) or jobs[-1])
+    model = fit(rows, numTrees=100, maxDepth=3)
+    assert len(jobs[0]) <= spark.sparkContext.defaultParallelism
+    assert forest.tree_summary(model).count() == 100
+
+
+def test_nodes_with_more_rows_are_shared_out_to_more_tasks():
+    left, right = ((0, 3, True),), ((0, 3, False),)
+    jobs = forest.shared_rows({left: [*range(100)], right: [*range(100)]}, 10, {left: 900_000, right: 100_000})
+    assert [path for path, _ in jobs] == [right] + [left] * 9
+    assert sorted(tree for path, some in jobs if path == left for tree in some) == [*range(100)]
+
+
+@pytest.mark.parametrize("n", [1, 8, 37])
+def test_every_task_has_a_partition_of_its_own(spark, n):
+    keys = spark.createDataFrame([(k,) for k in forest.separate_keys(spark, n)], "job int")
+    assert [len(part) for part in keys.repartition(n, "job").rdd.glom().collect()] == [1] * n
+
+
 def test_columns_are_counted_in_few_passes_with_exact_sums():
     rng = np.random.default_rng(3)
     sizes, n = [200, 200, 5, 7, 9, 11, 12, 30, 40, 100], 600_000
