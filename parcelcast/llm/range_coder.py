@@ -27,8 +27,10 @@ BOTTOM = np.uint64(1 << (TOP - DIGIT))
 SHIFT = np.uint64(TOP - DIGIT)
 REST = np.uint64((1 << (TOP - DIGIT)) - 1)
 U16 = np.uint64(DIGIT)
-# Trust from 0 to 3 after a wrong guess, one less, then after a right one, one more.
-TRUST = np.array([0, 0, 1, 2, 1, 2, 3, 3], dtype=np.int32)
+# What trust from 0 to 3 changes by after a wrong guess, then after a right one. Untrusted wrong guesses are replaced.
+REPLACED = 9
+CHANGE = np.array([REPLACED, -1, -1, -1, 1, 1, 1, 0], dtype=np.int32)
+FOUR = np.int32(4)
 
 
 class Model:
@@ -54,36 +56,42 @@ class Model:
             self.counts += np.bincount(np.concatenate(self.seen), minlength=self.vocabulary)
             self.seen.clear()
         free = (1 << ID_BITS) - self.vocabulary
-        self.widths = 1 + self.counts * free // max(int(self.counts.sum()), 1)
-        self.starts = np.cumsum(self.widths) - self.widths
+        widths = 1 + self.counts * free // max(int(self.counts.sum()), 1)
+        self.widths, self.starts = widths.astype(np.uint64), (np.cumsum(widths) - widths).astype(np.uint64)
         self._slots = None
 
     def id_at(self, slots: np.ndarray) -> np.ndarray:
         if self._slots is None:
-            self._slots = np.repeat(np.arange(self.vocabulary), self.widths)
-        return self._slots[slots]
+            # As small as the ids allow, so that it stays in the processor's cache.
+            ids = np.arange(self.vocabulary, dtype=np.uint16 if self.vocabulary <= 1 << 16 else np.int32)
+            self._slots = np.repeat(ids, self.widths.astype(np.int64))
+        return self._slots.take(slots).astype(np.int64)
 
     def guess(self, lanes: int) -> None:
         """Look up the guesses for the first ``lanes`` lanes and the odds of each event."""
         last = self.last[:lanes]
         self.pair = (last * 40503 + self.before[:lanes] * 2654435761 >> 7) & ((1 << PAIR_BITS) - 1)
-        known_one, known_two = self.after_one.take(last), self.after_two.take(self.pair)
-        self.one, self.two, self.trust_one, self.trust_two = known_one >> 2, known_two >> 2, known_one & 3, known_two & 3
-        self.state = self.trust_two * 4 + self.trust_one + 16 * (self.one == self.two)
+        self.known_one, self.known_two = self.after_one.take(last), self.after_two.take(self.pair)
+        self.one, self.two = self.known_one >> 2, self.known_two >> 2
+        self.trust_one, self.trust_two = self.known_one & 3, self.known_two & 3
+        # Where a state's three events begin in the tables below.
+        self.state = ((self.one == self.two) * np.int64(16) + (self.trust_two * 4 + self.trust_one)) * 3
         widths = 1 + self.events * ((1 << EVENT_BITS) - 3) // self.events.sum(axis=1, keepdims=True)
-        self.event_widths = widths
-        self.event_starts = np.cumsum(widths, axis=1) - widths
+        self.event_widths = widths.astype(np.uint64).ravel()
+        self.event_starts = (np.cumsum(widths, axis=1) - widths).astype(np.uint64).ravel()
 
     def learn(self, ids: np.ndarray, event: np.ndarray) -> None:
+        """Take in the ids that followed; ``event`` is the place of each lane's event in the tables."""
         last = self.last[:len(ids)]
-        self.events += np.bincount(self.state * 3 + event, minlength=96).reshape(32, 3)
+        self.events += np.bincount(event, minlength=96).reshape(32, 3)
         self.events[self.events.sum(axis=1) > 1 << 16] //= 2
         np.maximum(self.events, 1, out=self.events)
         new = ids.astype(np.int32)
-        for table, place, guess, trust in (
-                (self.after_one, last, self.one, self.trust_one), (self.after_two, self.pair, self.two, self.trust_two)):
-            right = guess == new
-            table[place] = np.where(right | (trust > 0), guess, new) << 2 | TRUST.take(trust + 4 * right)
+        for table, place, known, guess, trust in (
+                (self.after_one, last, self.known_one, self.one, self.trust_one),
+                (self.after_two, self.pair, self.known_two, self.two, self.trust_two)):
+            change = CHANGE.take(trust + (guess == new) * FOUR)
+            table[place] = np.where(change == REPLACED, new << 2, known + change)
         self.seen.append(ids)
         self.before[:len(ids)] = last
         self.last[:len(ids)] = ids
@@ -104,9 +112,15 @@ def _spans(count: int, lanes: int) -> np.ndarray:
     return np.arange(lanes + 1) * short + np.minimum(np.arange(lanes + 1), longer)
 
 
+def _below_bottom(width: np.ndarray, where: np.ndarray | slice) -> np.ndarray:
+    """The lanes among some, or among the first ones, whose interval has become too narrow."""
+    small = np.flatnonzero(width[where] < BOTTOM)
+    return small if isinstance(where, slice) else where.take(small)
+
+
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     """One self-contained, checksummed block that holds ``ids``."""
-    ids = np.ascontiguousarray(ids, dtype=np.int64)
+    ids = np.ascontiguousarray(ids, dtype=np.uint32)
     count = len(ids)
     lanes, steps = _lanes(count)
     spans = _spans(count, lanes)
@@ -115,12 +129,12 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     digits: list[np.ndarray] = []
     owners: list[np.ndarray] = []
 
-    def narrow(where: np.ndarray, start: np.ndarray, share: np.ndarray, bits: int, shifts: int) -> None:
+    def narrow(where: np.ndarray | slice, start: np.ndarray, share: np.ndarray, bits: int, shifts: int) -> None:
         unit = width[where] >> np.uint64(bits)
-        low[where] += unit * start.astype(np.uint64)
-        width[where] = unit * share.astype(np.uint64)
+        low[where] += unit * start
+        width[where] = unit * share
         for _ in range(shifts):
-            small = where[width[where] < BOTTOM]
+            small = _below_bottom(width, where)
             if len(small):
                 digits.append((low[small] >> SHIFT).astype(np.int64))
                 owners.append(small)
@@ -129,13 +143,16 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
 
     everyone = np.arange(lanes)
     for step in range(steps):
-        active = everyone if (step + 1) * lanes <= count else everyone[:count - step * lanes]
-        now = ids[spans[active] + step]
-        model.guess(len(active))
-        event = np.where(now == model.two, 0, np.where(now == model.one, 1, 2))
-        narrow(active, model.event_starts[model.state, event], model.event_widths[model.state, event], EVENT_BITS, 1)
-        missed = np.flatnonzero(event == 2)
-        narrow(missed, model.starts[now[missed]], model.widths[now[missed]], ID_BITS, 2)
+        active = min(lanes, count - step * lanes)
+        now = ids.take(spans[:active] + step).astype(np.int64)
+        model.guess(active)
+        wrong = now != model.two
+        missed = np.flatnonzero(wrong & (now != model.one))
+        event = model.state + wrong
+        event[missed] += 1
+        narrow(slice(active), model.event_starts.take(event), model.event_widths.take(event), EVENT_BITS, 1)
+        coded = now.take(missed)
+        narrow(missed, model.starts.take(coded), model.widths.take(coded), ID_BITS, 2)
         model.learn(now, event)
     for _ in range(TOP // DIGIT):
         digits.append((low >> SHIFT).astype(np.int64))
@@ -143,7 +160,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         low = (low & REST) << U16
 
     owner = np.concatenate(owners)
-    code = np.concatenate(digits)[np.argsort(owner, kind="stable")]
+    code = np.concatenate(digits)[np.argsort(owner.astype(np.uint16), kind="stable")]
     while (over := np.flatnonzero(code >> DIGIT)).size:  # carries go to the digit before
         carry = code[over] >> DIGIT
         code[over] &= (1 << DIGIT) - 1
@@ -159,7 +176,7 @@ def decode_block(block: bytes) -> np.ndarray:
     if magic != MAGIC or zlib.crc32(payload) != code_crc:
         raise ValueError("damaged block of token ids")
     lengths = np.frombuffer(payload, dtype="<u4", count=lanes).astype(np.int64)
-    code = np.append(np.frombuffer(payload, dtype="<u2", offset=4 * lanes), 0).astype(np.uint64)
+    code = np.append(np.frombuffer(payload, dtype="<u2", offset=4 * lanes), np.uint16(0))
     spans = _spans(count, lanes)
     at = np.cumsum(lengths) - lengths
     value = np.zeros(lanes, dtype=np.uint64)
@@ -168,35 +185,36 @@ def decode_block(block: bytes) -> np.ndarray:
         at += 1
     width = np.full(lanes, 1 << TOP, dtype=np.uint64)
     model = Model(vocabulary, lanes)
-    ids = np.empty(count, dtype=np.int64)
+    ids = np.empty(count, dtype="<u4")
 
-    def narrow(where: np.ndarray, unit: np.ndarray, start: np.ndarray, share: np.ndarray, shifts: int) -> None:
-        value[where] -= unit * start.astype(np.uint64)
-        width[where] = unit * share.astype(np.uint64)
+    def narrow(where: np.ndarray | slice, unit: np.ndarray, start: np.ndarray, share: np.ndarray, shifts: int) -> None:
+        value[where] -= unit * start
+        width[where] = unit * share
         for _ in range(shifts):
-            small = where[width[where] < BOTTOM]
+            small = _below_bottom(width, where)
             if len(small):
-                value[small] = value[small] << U16 | code[at[small]]
+                place = at.take(small)
+                value[small] = value.take(small) << U16 | code.take(place)
                 width[small] <<= U16
-                at[small] += 1
+                at[small] = place + 1
 
-    everyone = np.arange(lanes)
     for step in range(-(-count // lanes)):
-        active = everyone if (step + 1) * lanes <= count else everyone[:count - step * lanes]
-        model.guess(len(active))
-        unit = width[active] >> np.uint64(EVENT_BITS)
-        slot = (value[active] // unit).astype(np.int64)
-        starts = model.event_starts[model.state]
-        event = (slot >= starts[:, 1]).astype(np.int64) + (slot >= starts[:, 2])
-        narrow(active, unit, model.event_starts[model.state, event], model.event_widths[model.state, event], 1)
-        now = np.where(event == 0, model.two, model.one)
-        missed = np.flatnonzero(event == 2)
-        unit = width[missed] >> np.uint64(ID_BITS)
-        now[missed] = model.id_at((value[missed] // unit).astype(np.int64))
-        narrow(missed, unit, model.starts[now[missed]], model.widths[now[missed]], 2)
-        ids[spans[active] + step] = now
+        active = min(lanes, count - step * lanes)
+        model.guess(active)
+        unit = width[:active] >> np.uint64(EVENT_BITS)
+        # The event whose part of the interval holds the value; products are cheaper than a division.
+        wrong = value[:active] >= unit * model.event_starts.take(model.state + 1)
+        both = value[:active] >= unit * model.event_starts.take(model.state + 2)
+        event = model.state + wrong + both
+        narrow(slice(active), unit, model.event_starts.take(event), model.event_widths.take(event), 1)
+        now = np.where(wrong, model.one, model.two)
+        missed = np.flatnonzero(both)
+        unit = width.take(missed) >> np.uint64(ID_BITS)
+        coded = model.id_at((value.take(missed) // unit).astype(np.int64))
+        now[missed] = coded
+        narrow(missed, unit, model.starts.take(coded), model.widths.take(coded), 2)
+        ids[spans[:active] + step] = now
         model.learn(now, event)
-    result = ids.astype("<u4")
-    if zlib.crc32(result.tobytes()) != ids_crc:
+    if zlib.crc32(ids.tobytes()) != ids_crc:
         raise ValueError("token ids do not match their checksum")
-    return result
+    return ids

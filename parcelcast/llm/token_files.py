@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,47 +24,85 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 20
 KNOWN_WORDS = 1 << 20
+# Texts are encoded together up to about so many characters.
+CHARS_AT_ONCE = 1 << 24
 BLOCK_SCHEMA = "part int, block int, doc_ids array<long>, lengths array<int>, n_ids long, code binary"
 
-LATIN_WORD = re.compile(r"[A-Za-zªµºÀ-ÖØ-öø-ÿ]+")
+# Latin letters, then ASCII marks that may follow them.
+LATIN_WORD = r"^(?P<letters>[A-Za-zªµºÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 # Byte-level models spell each byte as a character: itself where that is visible, else the next free one from 256.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 SPELLED = {b: chr(b if b in VISIBLE else 256 + sum(n not in VISIBLE for n in range(b))) for b in range(256)}
 
 
-class WordEncoder(dict):
-    """Token ids of words as little-endian unsigned 32-bit integers, found when a word is first asked for.
+class WordEncoder:
+    """Token ids of texts as little-endian unsigned 32-bit integers.
 
     For byte-level tokenizers that drop white space, ignore case, and part letters from punctuation, so that the
-    ids of a text are those of its words, and a final full stop or comma after a letter stands alone.
+    ids of a text are those of its words, and marks after the letters of a word stand alone. Each distinct word of
+    the texts is looked at once, and the letters of Latin words are remembered for later texts.
     """
 
     def __init__(self, definition: bytes):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.model = self.tokenizer.model
-
-    def __missing__(self, word: str) -> bytes:
-        if LATIN_WORD.fullmatch(word):  # One piece of text for the model, which then needs no preparation.
-            spelled = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(SPELLED)
-            ids = [t.id for t in self.model.tokenize(spelled)]
-        elif len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            return self._keep(word, self[word[:-1]] + self[word[-1]])
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return self._keep(word, struct.pack(f"<{len(ids)}I", *ids))
-
-    def _keep(self, word: str, ids: bytes) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text, without special tokens of the tokenizer's own; none for null."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _letters(self, word: str) -> bytes:
+        """The ids of small Latin letters: one piece of text for the model, which then needs no preparation."""
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(SPELLED)
+        ids = [t.id for t in self.model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _any(self, word: str) -> bytes:
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _found(self, words: pa.Array, encode: Callable[[str], bytes]) -> list[bytes]:
+        """The ids of each of the ``words``, which ``encode`` finds for those not yet known; null has none."""
+        if len(self.known) >= KNOWN_WORDS:
+            self.known = {"": b""}
+        coded, known, ids = words.fill_null("").dictionary_encode(), self.known, []
+        for word in coded.dictionary.to_numpy(zero_copy_only=False).tolist():
+            found = known.get(word)
+            if found is None:
+                found = known[word] = encode(word)
+            ids.append(found)
+        return [ids[i] for i in coded.indices.to_numpy().tolist()]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, without special tokens of the tokenizer's own; none for null."""
+        parts = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()).fill_null(""), "\n", " "), " ")
+        coded = parts.values.dictionary_encode()
+        latin = pc.extract_regex(coded.dictionary, LATIN_WORD)
+        letters, marks = latin.field("letters"), latin.field("marks")
+        other = pc.if_else(latin.is_valid(), "", coded.dictionary)
+        words = [a + b + c for a, b, c in zip(
+            self._found(pc.if_else(latin.is_valid(), pc.utf8_lower(letters), ""), self._letters),
+            self._found(pc.if_else(latin.is_valid(), marks, ""), self._any), self._found(other, self._any))]
+        # The ids of all words in the order of the texts.
+        sizes = np.array([len(w) // 4 for w in words], dtype=np.int64)
+        ids, at = np.frombuffer(b"".join(words), dtype="<u4"), coded.indices.to_numpy()
+        ends = np.cumsum(sizes[at])
+        start = (np.cumsum(sizes) - sizes)[at] - ends + sizes[at]
+        flat = ids.take(np.repeat(start, sizes[at]) + np.arange(ends[-1] if len(ends) else 0))
+        cuts = np.append(0, ends)[parts.offsets.to_numpy()].tolist()
+        return [flat[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+
+def in_portions(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """The texts in lists of about ``CHARS_AT_ONCE`` characters."""
+    held, chars = [], 0
+    for text in texts:
+        held.append(text)
+        chars += len(text or "")
+        if chars >= CHARS_AT_ONCE:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held
 
 
 def write_token_files(docs: DataFrame, path: str, definition: bytes, text: str = "text", key: str = "doc_id",
@@ -88,8 +129,8 @@ def write_token_files(docs: DataFrame, path: str, definition: bytes, text: str =
         encoder = WordEncoder(definition)
         for batch in batches:
             part = int(batch["part"].iloc[0]) if len(batch) else 0
-            for name, words in zip(batch["key"].astype(object), batch["text"]):
-                ids = encoder.encode(words)
+            encoded = chain.from_iterable(map(encoder.encode, in_portions(batch["text"])))
+            for name, ids in zip(batch["key"].astype(object), encoded):
                 keys.append(None if pd.isna(name) else int(name))
                 held.append(ids + end)
                 count += len(ids) // 4 + 1

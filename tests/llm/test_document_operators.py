@@ -132,6 +132,17 @@ def test_token_files_hold_the_tokenizer_ids(spark, odd_docs, tokenizers, tmp_pat
         start += len(ids)
 
 
+def test_words_encoded_together_have_the_tokenizer_ids(tokenizers, monkeypatch):
+    with open(f"{tokenizers}/{token_files.TOKENIZER_FILE}", "rb") as file:
+        encoder = token_files.WordEncoder(file.read())
+    # Made up: marks after letters that are more than one when small, added tokens, marks that join a letter.
+    texts = ["'İ.", "Ab,.! ab! ab", "", None, "it's' <|endoftext|>. e\u0301. É***", "a  b\n\tc. 12,5.", "ſ. µº, 中文。"]
+    monkeypatch.setattr(token_files, "CHARS_AT_ONCE", 10)
+    found = [ids for portion in token_files.in_portions(texts) for ids in encoder.encode(portion)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_pieces_match_the_library_and_decode(odd_docs, tokenizers):
     path = sentence_pieces.model_path(tokenizers)
     pieces, model = sentence_pieces.Pieces.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
